@@ -90,33 +90,34 @@ def upsert(
     incoming: DataFrame,
     path: str,
     spec: TableSpec,
-    staging: str,
+    staging: str | None = None,
 ) -> list:
     """Upserts ``incoming`` (one row per key, every column supplied) into the table at ``path``.
 
-    Returns the partition values rewritten.  ``staging`` is a fresh folder of
-    this run, on shared storage; it holds the incoming rows and the merged
-    partitions, which also cuts the lineage between the read and the overwrite
-    of the same table.
+    Returns the partition values rewritten.  When ``incoming`` is costly to
+    compute, pass ``staging`` (a fresh folder of this run on shared storage)
+    and it is written there once and read back.  The merged partitions are
+    written with a dynamic partition overwrite straight onto the table: every
+    task reads its partition files before the job commits, and the commit
+    swaps only the touched partition folders.
     """
     create_if_missing(spark, path, spec)
-    stage_in = f"{staging}/incoming"
-    with_partition(incoming.select(*spec.columns), spec).write.mode("overwrite").parquet(stage_in)
-    staged = spark.read.parquet(stage_in)
-    parts = [r[0] for r in staged.select(spec.partition_col).distinct().collect()]
+    inc = with_partition(incoming.select(*spec.columns), spec)
+    if staging:
+        inc.write.mode("overwrite").parquet(f"{staging}/incoming")
+        inc = spark.read.schema(spec.stored_schema).parquet(f"{staging}/incoming")
+    parts = [r[0] for r in inc.select(spec.partition_col).distinct().collect()]
     if not parts:
         return []
     current = read_target(spark, path, spec, with_partition=True)
     if len(parts) <= _MAX_LITERAL_PARTITIONS:
         current = _partition_filter(current, spec, parts)
     else:
-        touched = staged.select(spec.partition_col).distinct()
+        touched = inc.select(spec.partition_col).distinct()
         current = current.join(touched, spec.partition_col, "left_semi")
-    merged = merge_rows(current, staged, list(spec.keys) + ([spec.partition_col] if spec.derived_partition else []))
-    stage_out = f"{staging}/merged"
-    merged.write.mode("overwrite").partitionBy(spec.partition_col).parquet(stage_out)
-    out = spark.read.schema(spec.stored_schema).parquet(stage_out)
-    replace_partitions(out.select(*spec.stored_schema.fieldNames()), path, spec)
+    keys = list(spec.keys) + ([spec.partition_col] if spec.derived_partition else [])
+    merged = merge_rows(current, inc.select(*current.columns), keys)
+    replace_partitions(merged, path, spec)
     return parts
 
 

@@ -148,7 +148,7 @@ def run_backfill(
         rejected_rows(staged).withColumn("feed", F.lit(spec.feed)).write.mode("append").partitionBy(
             "feed"
         ).parquet(quarantine_path)
-    parts = upsert(spark, chosen_rows(staged, spec), target_path, spec.target, f"{staging}/upsert")
+    parts = upsert(spark, chosen_rows(staged, spec), target_path, spec.target)
     return BackfillRun(pending=pending, offered=staged, partitions=parts)
 
 

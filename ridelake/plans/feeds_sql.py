@@ -278,7 +278,3 @@ RUNTIME_HISTORY_REBUILD = rebuild_sql("runtimes")
 ARRIVAL_EXTRACT_STAGING = staging_sql("arrivals")
 BOARDING_EXTRACT_STAGING = staging_sql("boardings")
 RUNTIME_EXTRACT_STAGING = staging_sql("runtimes")
-
-ARRIVAL_STREAM_UPSERT = stream_upsert_sql("arrivals")
-BOARDING_STREAM_UPSERT = stream_upsert_sql("boardings")
-RUNTIME_STREAM_UPSERT = stream_upsert_sql("runtimes")

@@ -217,7 +217,7 @@ def load_monthly(
     rows = last_cell_wins(valid_cells(staged_cells))
     rows.write.mode("overwrite").parquet(f"{staging}/rows")
     staged_rows = spark.read.schema(BLOCK_RIDERSHIP.schema).parquet(f"{staging}/rows")
-    upsert(spark, staged_rows, target_path, BLOCK_RIDERSHIP, f"{staging}/upsert")
+    upsert(spark, staged_rows, target_path, BLOCK_RIDERSHIP)
     staged_status = spark.read.parquet(f"{staging}/status")
     per_file = valid_cells(staged_cells).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     entries = (
