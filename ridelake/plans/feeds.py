@@ -39,6 +39,18 @@ MAX_RANGE_DAYS = 366 * 50
 # ---------------------------------------------------------------- gap detection
 
 
+def loaded_dates(table: DataFrame, column: str) -> DataFrame:
+    """Distinct calendar days (column ``day``) of a date or timestamp column.
+
+    Any other column type is an error: a text column would compare as text
+    and silently mark no day as loaded.
+    """
+    kind = table.schema[column].dataType.typeName()
+    if kind not in ("date", "timestamp", "timestamp_ntz"):
+        raise TypeError(f"column {column!r} is {kind}, not a date or timestamp")
+    return table.select(F.to_date(column).alias("day")).filter(F.col("day").isNotNull()).distinct()
+
+
 def loaded_days(table: DataFrame, spec: FeedSpec, start: dt.date, end: dt.date) -> DataFrame:
     """Distinct calendar days (column ``day``) of the table's key time within ``[start, end]``.
 
@@ -50,11 +62,10 @@ def loaded_days(table: DataFrame, spec: FeedSpec, start: dt.date, end: dt.date)
         lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
         hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
         in_range = (F.col(time_col) >= lo) & (F.col(time_col) < hi)
-        day = F.to_date(time_col)
     else:
-        in_range = F.col(target.partition_col).between(F.lit(start), F.lit(end))
-        day = F.col(target.partition_col)
-    return table.filter(in_range).select(day.alias("day")).distinct()
+        time_col = target.partition_col
+        in_range = F.col(time_col).between(F.lit(start), F.lit(end))
+    return loaded_dates(table.filter(in_range), time_col)
 
 
 def pending_days(

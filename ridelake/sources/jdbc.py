@@ -81,3 +81,32 @@ def export_table(
         stmt.close()
     finally:
         conn.close()
+
+
+def read_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    spec: TableSpec,
+    partition_column: str | None = None,
+    lower: int | None = None,
+    upper: int | None = None,
+    num_partitions: int = 8,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """A keyed table read back from the database, in declared columns.
+
+    With ``partition_column`` (a numeric, date or timestamp column) and its
+    bounds the read is split into ``num_partitions`` range queries.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower))
+            .option("upperBound", str(upper))
+            .option("numPartitions", str(num_partitions))
+        )
+    return reader.load().select(*spec.columns)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +42,34 @@ def read_feed(
 def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A stored target table as delivered (a Parquet file or folder), in declared column order."""
     return spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
+
+
+def fetch_extracts(
+    spark: SparkSession,
+    request_days: Sequence[dt.date],
+    fetch: Callable[[dt.date], pd.DataFrame],
+    spec: FeedSpec,
+    parallelism: int | None = None,
+) -> DataFrame:
+    """Asks a report source for each request day on the executors, in parallel.
+
+    ``fetch(day)`` returns the report's rows for one day as a pandas frame in
+    the feed's columns (without ``request_date`` and ``load_seq``, which are
+    added here: the day asked for and the row's position in the answer).
+    Days are spread over ``parallelism`` tasks; only the day list passes
+    through the Spark driver.  Land the result (for example partitioned by
+    ``request_date``) before loading, so a rerun does not ask again.
+    """
+    days = spark.createDataFrame([(d,) for d in request_days], "request_date date")
+    days = days.repartition(parallelism or max(1, min(len(request_days), spark.sparkContext.defaultParallelism)))
+    columns = spec.schema.fieldNames()
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for day in batch["request_date"]:
+                rows = fetch(day).copy()
+                rows.insert(0, "load_seq", range(len(rows)))
+                rows.insert(0, "request_date", day)
+                yield rows[columns]
+
+    return days.mapInPandas(per_partition, spec.schema)

@@ -107,3 +107,50 @@ def test_result_does_not_depend_on_input_partitioning(spark):
     b = earliest_request_wins(df.repartition(7, "load_seq").withColumnRenamed("entries", "boardings"), keys).collect()
     assert sorted(a) == sorted(b)
     assert len(a) == 5 and all(r.request_date == D(2022, 3, 1) for r in a)
+
+
+def test_pending_and_loaded_days_split_the_range(spark):
+    from ridelake.plans.feeds import loaded_days
+
+    stored = _runtimes(
+        spark,
+        [("CC1", "Orange", T(2022, 3, d, 23, 30), None) for d in (1, 4, 6)] + [("CC1", "Orange", T(2022, 2, 27), None)],
+    )
+    start, end = D(2022, 3, 1), D(2022, 3, 7)
+    pending = {r.day for r in pending_days(spark, stored, RUNTIME_FEED, start, end).collect()}
+    loaded = {r.day for r in loaded_days(stored, RUNTIME_FEED, start, end).collect()}
+    assert pending.isdisjoint(loaded)
+    assert pending | loaded == {start + dt.timedelta(days=i) for i in range(7)}
+
+
+def test_gap_check_refuses_a_text_column(spark):
+    import pytest
+
+    from ridelake.plans.feeds import loaded_dates
+
+    with pytest.raises(TypeError):
+        loaded_dates(spark.createDataFrame([("2022-03-01",)], "d string"), "d")
+
+
+def test_fetched_extracts_carry_request_day_and_position(spark):
+    import pandas as pd
+
+    from ridelake.sources.landed import fetch_extracts
+
+    def fetch(day):
+        return pd.DataFrame(
+            {
+                "route": ["Orange", "Green"],
+                "vehicle": ["CC1", "CC2"],
+                "start_time": [T(day.year, day.month, day.day, 8)] * 2,
+                "end_time": [None, None],
+            }
+        )
+
+    rows = fetch_extracts(spark, [D(2022, 3, 1), D(2022, 3, 2)], fetch, RUNTIME_FEED).collect()
+    assert sorted((r.request_date, r.load_seq, r.vehicle) for r in rows) == [
+        (D(2022, 3, 1), 0, "CC1"),
+        (D(2022, 3, 1), 1, "CC2"),
+        (D(2022, 3, 2), 0, "CC1"),
+        (D(2022, 3, 2), 1, "CC2"),
+    ]
