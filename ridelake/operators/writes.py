@@ -81,6 +81,11 @@ def replace_partitions(df: DataFrame, path: str, spec: TableSpec) -> None:
     )
 
 
+def partition_values(df: DataFrame, spec: TableSpec) -> list:
+    """The distinct partition values of rows in the table's columns (a list bounded by the calendar)."""
+    return [r[0] for r in with_partition(df.select(*spec.columns), spec).select(spec.partition_col).distinct().collect()]
+
+
 def _partition_filter(df: DataFrame, spec: TableSpec, parts: list) -> DataFrame:
     return df.filter(F.col(spec.partition_col).isin(parts))
 
@@ -91,10 +96,14 @@ def upsert(
     path: str,
     spec: TableSpec,
     staging: str | None = None,
+    parts: list | None = None,
 ) -> list:
     """Upserts ``incoming`` (one row per key, every column supplied) into the table at ``path``.
 
-    Returns the partition values rewritten.  When ``incoming`` is costly to
+    Returns the partition values rewritten.  A caller that already knows
+    them (every key carries its partition, so the rows a choice was made
+    from have the same partitions as the choice) passes ``parts`` and saves
+    computing ``incoming`` twice.  When ``incoming`` is costly to
     compute, pass ``staging`` (a fresh folder of this run on shared storage)
     and it is written there once and read back.  The merged partitions are
     written with a dynamic partition overwrite straight onto the table: every
@@ -105,7 +114,8 @@ def upsert(
     if staging:
         inc.write.mode("overwrite").parquet(f"{staging}/incoming")
         inc = spark.read.schema(spec.stored_schema).parquet(f"{staging}/incoming")
-    parts = [r[0] for r in inc.select(spec.partition_col).distinct().collect()]
+    if parts is None:
+        parts = partition_values(inc, spec)
     if not parts:
         create_if_missing(spark, path, spec)
         return []

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ridelake.functions.calendar import date_spine, newest_first
 from ridelake.operators.conform import conform_feed, distinct_positions
 from ridelake.operators.merge import earliest_request_wins
-from ridelake.operators.writes import read_target, replace_table, upsert
+from ridelake.operators.writes import partition_values, read_target, replace_table, upsert
 from ridelake.session import run_dir, table_path
 from ridelake.sources.landed import read_feed, read_stored
 from ridelake.tables import ARRIVAL_FEED, BOARDING_FEED, FEEDS, RUNTIME_FEED, FeedSpec
@@ -159,7 +159,8 @@ def run_backfill(
         rejected_rows(staged).withColumn("feed", F.lit(spec.feed)).write.mode("append").partitionBy(
             "feed"
         ).parquet(quarantine_path)
-    parts = upsert(spark, chosen_rows(staged, spec), target_path, spec.target)
+    parts = partition_values(valid_rows(staged).select(*spec.target.columns), spec.target)
+    upsert(spark, chosen_rows(staged, spec), target_path, spec.target, parts=parts)
     return BackfillRun(pending=pending, offered=staged, partitions=parts)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.cells import block_number, is_blank, is_count_cell, label_text, whole_number
 from ridelake.functions.names import MONTHLY_FOLDER
 from ridelake.operators.merge import first_per_key
-from ridelake.operators.writes import upsert
+from ridelake.operators.writes import partition_values, upsert
 from ridelake.session import run_dir
 from ridelake.sources.inbox import inbox_tables, latest_deliveries, rows_of, unchanged_since_load
 from ridelake.tables import BLOCK_RIDERSHIP
@@ -72,6 +72,9 @@ def grid_parts(sheet_rows: DataFrame, files: DataFrame) -> GridParts:
         (F.col("row_idx") >= BANNER_ROWS) & (F.col("_from_end") > FOOTER_ROWS)
     )
     trimmed = trimmed.withColumn("_header_idx", F.min("row_idx").over(by_sheet))
+    # Header, body, column counts and labels all branch from the trimmed rows;
+    # a reliable checkpoint (in the session's checkpoint folder) computes them once.
+    trimmed = trimmed.checkpoint(eager=True)
     header = trimmed.filter(F.col("row_idx") == F.col("_header_idx")).select(*SHEET, F.col("cells").alias("header"))
     body = trimmed.filter(F.col("row_idx") > F.col("_header_idx")).drop("_from_end", "_header_idx")
 
@@ -84,7 +87,7 @@ def grid_parts(sheet_rows: DataFrame, files: DataFrame) -> GridParts:
     kept = positions.filter(F.col("body_cells") >= MIN_COLUMN_VALUES).groupBy(*SHEET).agg(
         F.sort_array(F.collect_list("pos")).alias("kept")
     )
-    names = rows.groupBy("path", *SHEET).agg(F.first("sheet_name").alias("sheet_name"))
+    names = rows.select("path", *SHEET, "sheet_name").dropDuplicates(["delivery_id", "sheet_idx"])
     sheets = names.join(header, SHEET, "left").join(kept, SHEET, "left")
     sheets = sheets.withColumn("kept", F.coalesce(F.col("kept"), F.array().cast("array<int>")))
 
@@ -214,12 +217,11 @@ def load_monthly(
     status.write.mode("overwrite").parquet(f"{staging}/status")
     cells.write.mode("overwrite").parquet(f"{staging}/cells")
     staged_cells = spark.read.parquet(f"{staging}/cells")
-    rows = last_cell_wins(valid_cells(staged_cells))
-    rows.write.mode("overwrite").parquet(f"{staging}/rows")
-    staged_rows = spark.read.schema(BLOCK_RIDERSHIP.schema).parquet(f"{staging}/rows")
-    upsert(spark, staged_rows, target_path, BLOCK_RIDERSHIP)
+    valid = valid_cells(staged_cells)
+    rows = last_cell_wins(valid)
+    upsert(spark, rows, target_path, BLOCK_RIDERSHIP, parts=partition_values(valid, BLOCK_RIDERSHIP))
     staged_status = spark.read.parquet(f"{staging}/status")
-    per_file = valid_cells(staged_cells).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    per_file = valid.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     entries = (
         staged_status.filter(F.col("status") == STATUS_LOADED)
         .join(per_file, "delivery_id", "left")
@@ -232,7 +234,7 @@ def load_monthly(
     )
     entries.write.mode("append").parquet(ledger_path)
     dropped = dropped_columns(parts)
-    return GridLoad(staged_rows, staged_status, dropped, staged_cells.filter(F.col("reason").isNotNull()))
+    return GridLoad(rows, staged_status, dropped, staged_cells.filter(F.col("reason").isNotNull()))
 
 
 def dropped_columns(parts: GridParts) -> DataFrame:

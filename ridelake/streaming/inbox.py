@@ -74,7 +74,8 @@ def load_batch(spark: SparkSession, sheet_rows: DataFrame, targets: dict[str, st
     """The micro-batch function: record the decisions, run the folder loads, extend the ledger."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+        # Loads run in the outer session, which keeps adaptive execution on.
+        session = spark
         decided = f"{work}/loads/batch={batch_id}"
         batch.write.mode("overwrite").parquet(decided)
         loading = session.read.parquet(decided)
