@@ -10,8 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.names import CONNECTOR_FILE, CONNECTOR_FOLDER, base_name, is_lock_file, is_workbook
-from ridelake.sources.inbox import inbox_tables, latest_deliveries, latest_loads
+from ridelake.functions.names import (
+    CONNECTOR_FILE,
+    CONNECTOR_FOLDER,
+    MONTHLY_FOLDER,
+    ROSTER_FOLDER,
+    base_name,
+    is_lock_file,
+    is_workbook,
+)
+from ridelake.plans import connector, monthly, roster
+from ridelake.sources.inbox import LEDGER_SCHEMA, inbox_tables, latest_deliveries, latest_loads
 
 REASON_LOCK_FILE = "lock_file"
 REASON_NOT_WORKBOOK = "not_workbook"
@@ -38,6 +47,55 @@ def ignored_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.select("delivery_id", "path", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def load_deliveries(
+    spark: SparkSession, deliveries: DataFrame, sheet_rows: DataFrame, targets: dict[str, str], staging: str
+) -> None:
+    """Runs each delivery through the load its folder names and records the loaded ones in the ledger.
+
+    ``targets`` names the tables: ``connector``, ``monthly``, ``roster`` and
+    ``ledger``.  A monthly grid without date headers loads nothing and gets
+    no ledger entry, so it stays pending; the ledger is appended only after
+    the loads succeeded.
+    """
+    conn = deliveries.filter(F.col("path").startswith(CONNECTOR_FOLDER))
+    connector.load_connector(spark, conn, sheet_rows, targets["connector"], f"{staging}/connector")
+    grids = deliveries.filter(F.col("path").startswith(MONTHLY_FOLDER))
+    no_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    monthly.load_monthly(spark, grids, no_ledger, sheet_rows, targets["monthly"], targets["ledger"], f"{staging}/monthly")
+    rosters = deliveries.filter(F.col("path").startswith(ROSTER_FOLDER))
+    roster.load_roster(spark, rosters, sheet_rows, targets["roster"], f"{staging}/roster")
+    loaded = connector.connector_files(conn).select("path").unionByName(roster.roster_files(rosters).select("path"))
+    entries = deliveries.join(loaded, "path", "left_semi").select(
+        "path",
+        "content_sha256",
+        F.localtimestamp().alias("loaded_at"),
+        F.lit(None).cast("bigint").alias("rows_loaded"),
+    )
+    entries.write.mode("append").parquet(targets["ledger"])
+
+
+def ingest_pending(
+    spark: SparkSession,
+    deliveries: DataFrame,
+    ledger: DataFrame,
+    sheet_rows: DataFrame,
+    targets: dict[str, str],
+    staging: str,
+) -> DataFrame:
+    """Loads every workbook whose latest delivery is new or changed since its last recorded load.
+
+    Inputs stay where they are.  Returns the deliveries taken (staged, so the
+    answer does not change as the ledger grows).
+    """
+    pending = pending_workbooks(deliveries, ledger).join(
+        deliveries.select("delivery_id", "delivered_at", "size_bytes"), "delivery_id"
+    )
+    pending.write.mode("overwrite").parquet(f"{staging}/pending")
+    taken = spark.read.parquet(f"{staging}/pending")
+    load_deliveries(spark, taken, sheet_rows, targets, f"{staging}/loads")
+    return taken.select("path", "delivery_id", "content_sha256")
+
+
 def workbook_ingest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox workbooks to load: each path once, again only when its content changed."""
     deliveries, ledger, _ = inbox_tables(spark, data_dir)

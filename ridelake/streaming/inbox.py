@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ridelake.functions.names import CONNECTOR_FOLDER, MONTHLY_FOLDER, ROSTER_FOLDER, is_workbook
+from ridelake.functions.names import is_workbook
 from ridelake.operators.writes import replace_table
-from ridelake.plans import connector, monthly, roster
+from ridelake.plans.inbox import load_deliveries
 from ridelake.session import run_dir, table_path
-from ridelake.sources.inbox import DELIVERIES_SCHEMA, LEDGER_SCHEMA, inbox_tables, latest_loads
+from ridelake.sources.inbox import DELIVERIES_SCHEMA, inbox_tables, latest_loads
 from ridelake.sources.landed import read_stored
 from ridelake.tables import BLOCK_RIDERSHIP, HC_RIDERSHIP, OPERATORS
 
@@ -84,27 +84,7 @@ def load_batch(spark: SparkSession, sheet_rows: DataFrame, targets: dict[str, st
         deliveries = loading.select(
             "delivery_id", "path", "delivered_at", F.lit(None).cast("bigint").alias("size_bytes"), "content_sha256"
         )
-        staging = f"{work}/batches/{batch_id}"
-        ledger_path = targets["ledger"]
-        conn = deliveries.filter(F.col("path").startswith(CONNECTOR_FOLDER))
-        connector.load_connector(session, conn, sheet_rows, targets["connector"], f"{staging}/connector")
-        grids = deliveries.filter(F.col("path").startswith(MONTHLY_FOLDER))
-        no_ledger = session.createDataFrame([], LEDGER_SCHEMA)
-        monthly.load_monthly(
-            session, grids, no_ledger, sheet_rows, targets["monthly"], ledger_path, f"{staging}/monthly"
-        )
-        rosters = deliveries.filter(F.col("path").startswith(ROSTER_FOLDER))
-        roster.load_roster(session, rosters, sheet_rows, targets["roster"], f"{staging}/roster")
-        loaded = connector.connector_files(conn).select("path").unionByName(
-            roster.roster_files(rosters).select("path")
-        )
-        entries = deliveries.join(loaded, "path", "left_semi").select(
-            "path",
-            "content_sha256",
-            F.localtimestamp().alias("loaded_at"),
-            F.lit(None).cast("bigint").alias("rows_loaded"),
-        )
-        entries.write.mode("append").parquet(ledger_path)
+        load_deliveries(session, deliveries, sheet_rows, targets, f"{work}/batches/{batch_id}")
 
     return run
 
