@@ -22,7 +22,7 @@ from ridelake.functions.cells import block_number, is_blank, is_count_cell, labe
 from ridelake.functions.names import MONTHLY_FOLDER
 from ridelake.operators.merge import first_per_key
 from ridelake.operators.writes import partition_values, upsert
-from ridelake.session import run_dir
+from ridelake.session import run_dir, shared_dir
 from ridelake.sources.inbox import inbox_tables, latest_deliveries, rows_of, unchanged_since_load
 from ridelake.tables import BLOCK_RIDERSHIP
 
@@ -74,6 +74,7 @@ def grid_parts(sheet_rows: DataFrame, files: DataFrame) -> GridParts:
     trimmed = trimmed.withColumn("_header_idx", F.min("row_idx").over(by_sheet))
     # Header, body, column counts and labels all branch from the trimmed rows;
     # a reliable checkpoint (in the session's checkpoint folder) computes them once.
+    shared_dir(rows.sparkSession)
     trimmed = trimmed.checkpoint(eager=True)
     header = trimmed.filter(F.col("row_idx") == F.col("_header_idx")).select(*SHEET, F.col("cells").alias("header"))
     body = trimmed.filter(F.col("row_idx") > F.col("_header_idx")).drop("_from_end", "_header_idx")
