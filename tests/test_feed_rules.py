@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ridelake.functions.calendar import newest_first
 from ridelake.operators.merge import earliest_request_wins, merge_rows, merge_supplied
 from ridelake.operators.writes import read_target, upsert
@@ -154,3 +156,27 @@ def test_fetched_extracts_carry_request_day_and_position(spark):
         (D(2022, 3, 2), 0, "CC1"),
         (D(2022, 3, 2), 1, "CC2"),
     ]
+
+
+def test_append_unique_fails_on_a_repeated_key_and_skips_in_skip_mode(spark, scratch):
+    import pytest
+
+    from ridelake.operators.writes import KeyConflictError, append_unique
+    from ridelake.tables import OPERATORS
+
+    target = f"{scratch}/ops"
+    first = spark.createDataFrame([("CC1", "Bus 11", "ORANGE", "O1", "Ann", D(2024, 1, 2), "AM")], OPERATORS.schema)
+    append_unique(spark, first, target, OPERATORS, [F.lit(1)], f"{scratch}/a1")
+    again = spark.createDataFrame(
+        [
+            ("CC1", "Bus 11", "ORANGE", "O1", "Ann", D(2024, 1, 2), "AM"),
+            ("CC2", None, None, "B3", "Bea", D(2024, 1, 2), "PM"),
+        ],
+        OPERATORS.schema,
+    )
+    with pytest.raises(KeyConflictError):
+        append_unique(spark, again, target, OPERATORS, [F.lit(1)], f"{scratch}/a2")
+    assert read_target(spark, target, OPERATORS).count() == 1
+    added = append_unique(spark, again, target, OPERATORS, [F.lit(1)], f"{scratch}/a3", on_conflict="skip")
+    assert [r.Bus for r in added.collect()] == ["CC2"]
+    assert read_target(spark, target, OPERATORS).count() == 2
