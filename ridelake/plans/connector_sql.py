@@ -93,3 +93,11 @@ select path,
   arg_max(delivery_id, (delivered_at, delivery_id)) as latest_delivery_id,
   count(*) as deliveries
 from file_deliveries where starts_with(path, 'inbox/connector/') group by path"""
+
+CONNECTOR_ROUTE_MONTH_COVERAGE = f"""with {_ROWS},
+load as (select route_id, date, arg_min(riders, path) as riders from totals group by all)
+select route_id, cast(date_trunc('month', date) as date) as month, count(*) as days_with_riders,
+  cast(day(last_day(date)) as integer) as days_in_month,
+  cast(day(last_day(date)) - count(*) as bigint) as missing_days,
+  cast(sum(riders) as bigint) as riders
+from load group by route_id, cast(date_trunc('month', date) as date), day(last_day(date))"""
