@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.cells import block_number, is_blank, is_count_cell, label_text, whole_number
 from ridelake.functions.names import MONTHLY_FOLDER
 from ridelake.operators.merge import first_per_key
+from ridelake.operators.sheets import column_value_counts, forward_fill, promote_header, skip_sheets
 from ridelake.operators.writes import partition_values, upsert
 from ridelake.session import run_dir, shared_dir
 from ridelake.sources.inbox import inbox_tables, latest_deliveries, rows_of, unchanged_since_load
@@ -44,12 +45,6 @@ def grid_files(deliveries: DataFrame) -> DataFrame:
     return latest_deliveries(deliveries, where).select("path", "delivery_id", "content_sha256")
 
 
-def _grid_sheet(name: Column) -> Column:
-    lowered = F.lower(name)
-    skipped = [lowered.startswith(p) for p in SKIPPED_SHEET_PREFIXES]
-    return ~(skipped[0] | skipped[1])
-
-
 @dataclass
 class GridParts:
     """A grid's pieces: one row per sheet, and the body rows with their labels bound."""
@@ -65,26 +60,14 @@ def grid_parts(sheet_rows: DataFrame, files: DataFrame) -> GridParts:
     Every step is a window or aggregate partitioned by sheet, and a sheet is
     bounded by the workbook format, so no step gathers more than one sheet.
     """
-    rows = rows_of(sheet_rows, files).filter(_grid_sheet(F.col("sheet_name")))
-    by_sheet = Window.partitionBy(*SHEET)
-    from_end = F.row_number().over(Window.partitionBy(*SHEET).orderBy(F.col("row_idx").desc()))
-    trimmed = rows.withColumn("_from_end", from_end).filter(
-        (F.col("row_idx") >= BANNER_ROWS) & (F.col("_from_end") > FOOTER_ROWS)
-    )
-    trimmed = trimmed.withColumn("_header_idx", F.min("row_idx").over(by_sheet))
-    # Header, body, column counts and labels all branch from the trimmed rows;
-    # a reliable checkpoint (in the session's checkpoint folder) computes them once.
+    rows = skip_sheets(rows_of(sheet_rows, files), SKIPPED_SHEET_PREFIXES)
+    # Header, body, column counts, sheet names and labels all branch from these
+    # rows; a reliable checkpoint (in the session's checkpoint folder) reads
+    # and joins them once.
     shared_dir(rows.sparkSession)
-    trimmed = trimmed.checkpoint(eager=True)
-    header = trimmed.filter(F.col("row_idx") == F.col("_header_idx")).select(*SHEET, F.col("cells").alias("header"))
-    body = trimmed.filter(F.col("row_idx") > F.col("_header_idx")).drop("_from_end", "_header_idx")
-
-    cells = body.select("path", *SHEET, F.posexplode("cells").alias("pos", "cell"))
-    positions = (
-        cells.filter(~is_blank(F.col("cell")))
-        .groupBy("path", *SHEET, "pos")
-        .agg(F.count(F.lit(1)).alias("body_cells"))
-    )
+    rows = rows.checkpoint(eager=True)
+    header, body = promote_header(rows, SHEET, skip_top=BANNER_ROWS, skip_bottom=FOOTER_ROWS)
+    positions = column_value_counts(body, ["path", *SHEET], lambda c: ~is_blank(c))
     kept = positions.filter(F.col("body_cells") >= MIN_COLUMN_VALUES).groupBy(*SHEET).agg(
         F.sort_array(F.collect_list("pos")).alias("kept")
     )
@@ -109,9 +92,7 @@ def grid_parts(sheet_rows: DataFrame, files: DataFrame) -> GridParts:
     block_cell = F.get(F.col("cells"), F.get(F.col("kept"), 1))
     bound = bound.withColumn("_route", F.when(~is_blank(route_cell), label_text(route_cell)))
     bound = bound.withColumn("_block", F.when(~is_blank(block_cell), label_text(block_cell)))
-    down = Window.partitionBy(*SHEET).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bound = bound.withColumn("Route", F.last("_route", ignorenulls=True).over(down))
-    bound = bound.withColumn("Block", F.last("_block", ignorenulls=True).over(down))
+    bound = forward_fill(bound, SHEET, {"Route": "_route", "Block": "_block"})
     bound = bound.withColumn("route_filled", F.col("_route").isNull()).withColumn(
         "block_filled", F.col("_block").isNull()
     )
