@@ -180,3 +180,23 @@ def test_append_unique_fails_on_a_repeated_key_and_skips_in_skip_mode(spark, scr
     added = append_unique(spark, again, target, OPERATORS, [F.lit(1)], f"{scratch}/a3", on_conflict="skip")
     assert [r.Bus for r in added.collect()] == ["CC2"]
     assert read_target(spark, target, OPERATORS).count() == 2
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, scratch):
+    import glob
+
+    target = f"{scratch}/runtimes"
+    stored = [
+        ("CC1", "Orange", T(2022, 3, 1, 8), None),
+        ("CC2", "Green", T(2022, 3, 2, 8), None),
+    ]
+    upsert(spark, _runtimes(spark, stored), target, RUNTIMES)
+    before_1 = sorted(glob.glob(f"{target}/start_day=2022-03-01/*.parquet"))
+    before_2 = sorted(glob.glob(f"{target}/start_day=2022-03-02/*.parquet"))
+    parts = upsert(spark, _runtimes(spark, [("CC2", "Green", T(2022, 3, 2, 8), T(2022, 3, 2, 9))]), target, RUNTIMES)
+    assert parts == [D(2022, 3, 2)]
+    assert sorted(glob.glob(f"{target}/start_day=2022-03-01/*.parquet")) == before_1
+    assert sorted(glob.glob(f"{target}/start_day=2022-03-02/*.parquet")) != before_2
+    assert sorted(read_target(spark, target, RUNTIMES).collect()) == sorted(
+        [("CC1", "Orange", T(2022, 3, 1, 8), None), ("CC2", "Green", T(2022, 3, 2, 8), T(2022, 3, 2, 9))]
+    )
