@@ -494,7 +494,8 @@ def backfill_all(
 ) -> tuple[DataFrame, dict[str, Exception]]:
     """Runs the three unforced backfills; one failing leaves the others loaded.
 
-    Returns the per-feed, per-day report and the failures by feed.
+    Returns the per-feed, per-day report (a failed feed's days read
+    ``failed``) and the failures by feed.
     """
     reports, failures = [], {}
     for name, spec in FEEDS.items():
@@ -513,8 +514,13 @@ def backfill_all(
             reports.append(backfill_report(spark, run, spec, start, end))
         except Exception as err:  # a failed feed is reported, the others still load
             failures[name] = err
-    if not reports:
-        raise RuntimeError(f"every feed failed: {failures}")
+            zero = F.lit(0).cast("bigint")
+            reports.append(
+                date_spine(spark, start, end).select(
+                    F.lit(name).alias("feed"), "day", F.lit("failed").alias("action"),
+                    zero.alias("offered_rows"), zero.alias("rejected_rows"),
+                )
+            )
     return reduce(DataFrame.unionByName, reports), failures
 
 
@@ -526,11 +532,7 @@ def feed_backfill_all(spark: SparkSession, data_dir: str) -> DataFrame:
         targets[name] = f"{run}/{spec.target.name}"
         seed_target(spark, table_path(data_dir, spec.stored_table), targets[name], spec)
     feeds = {name: table_path(data_dir, spec.feed_table) for name, spec in FEEDS.items()}
-    report, failures = backfill_all(
-        spark, feeds, targets, QUARTER_START, QUARTER_END, f"{run}/staging", f"{run}/quarantine"
-    )
-    if failures:
-        raise RuntimeError(f"feeds failed: {sorted(failures)}")
+    report, _ = backfill_all(spark, feeds, targets, QUARTER_START, QUARTER_END, f"{run}/staging", f"{run}/quarantine")
     return report
 
 

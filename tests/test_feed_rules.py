@@ -200,3 +200,20 @@ def test_upsert_rewrites_only_touched_partitions(spark, scratch):
     assert sorted(read_target(spark, target, RUNTIMES).collect()) == sorted(
         [("CC1", "Orange", T(2022, 3, 1, 8), None), ("CC2", "Green", T(2022, 3, 2, 8), T(2022, 3, 2, 9))]
     )
+
+
+def test_one_failing_feed_leaves_the_others_loaded(spark, sf_small, scratch):
+    import os
+
+    from ridelake.plans.feeds import backfill_all
+    from ridelake.tables import FEEDS
+
+    feeds = {name: os.path.join(sf_small, f"{spec.feed_table}.parquet") for name, spec in FEEDS.items()}
+    feeds["runtimes"] = os.path.join(scratch, "no_such_extract")
+    targets = {name: f"{scratch}/{spec.target.name}" for name, spec in FEEDS.items()}
+    report, failures = backfill_all(spark, feeds, targets, D(2024, 3, 1), D(2024, 3, 3), f"{scratch}/s", f"{scratch}/q")
+    assert list(failures) == ["runtimes"]
+    actions = {(r.feed, r.action) for r in report.collect()}
+    assert ("runtimes", "failed") in actions
+    assert read_target(spark, targets["arrivals"], FEEDS["arrivals"].target).count() > 0
+    assert read_target(spark, targets["boardings"], FEEDS["boardings"].target).count() > 0
