@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ridelake.llm.components import staged
-from ridelake.llm.texts import slices
+from ridelake.llm.texts import map_batches, slices
 from ridelake.session import table_path
 
 SEQUENCE = 2048
 END = 0
 SALTS = 64  # pieces of one length are numbered in so many parts side by side
-CACHED = 300_000  # words whose ids a task remembers
+CACHED = 200_000  # words whose ids a task remembers
 
 
 class WordCache:
@@ -105,7 +105,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", size
                 yield pa.RecordBatch.from_arrays(columns, names=[key, "piece", "start", "length", "ids"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return documents.select(key, "text").mapInArrow(run, f"`{key}` {kind}, piece int, start long, length long, ids binary")
+    return map_batches(documents.select(key, "text"), run, f"`{key}` {kind}, piece int, start long, length long, ids binary")
 
 
 def best_two_fit(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[list[int], int]]:
@@ -196,7 +196,7 @@ def place(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + made, names=[*kept, "sequence_id", "offset"])
 
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return numbered.mapInArrow(run, schema)
+    return map_batches(numbered, run, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from ridelake.llm.texts import sample_rows, text_bytes, with_text_columns
+from ridelake.llm.texts import map_batches, sample_rows, slices, text_bytes, with_text_columns
 from ridelake.session import table_path
 
 SAMPLE_LABELLED, SAMPLE_UNLABELLED = 4000, 4000  # most documents used for training
@@ -168,8 +168,6 @@ def with_quality(documents: DataFrame, model: QualityModel, source: Column, lang
     rows = documents.select(*kept, "text", seen.dropFields("text").alias("_meta"))
 
     def run(batches):
-        from ridelake.llm.texts import slices
-
         for batch in batches:
             for part in slices(batch, "text"):
                 meta = part.column("_meta")
@@ -178,7 +176,7 @@ def with_quality(documents: DataFrame, model: QualityModel, source: Column, lang
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [pa.array(score, pa.float64())], names=[*kept, "score"])
 
     schema = documents.select(*kept).schema.add(StructField("score", DoubleType()))
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

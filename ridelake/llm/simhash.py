@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from ridelake.llm.components import components, staged
-from ridelake.llm.texts import text_bytes, with_text_columns
+from ridelake.llm.texts import map_batches, text_bytes, with_text_columns
 from ridelake.session import table_path
 
 SHINGLE_WORDS = 3
@@ -150,7 +150,7 @@ def near_links(codes: DataFrame, bits: int = MOST_BITS) -> DataFrame:
                 i, j = linked_rows(group, codes.view(np.uint64), bits)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[j])], names=["a", "b"])
 
-    return rows.mapInArrow(run, "a long, b long")
+    return map_batches(rows, run, "a long, b long")
 
 
 def _none_last(batches: Iterator) -> Iterator:

@@ -13,6 +13,17 @@ from pyspark.sql.types import StructField, StructType
 
 # Text bytes handed to one numpy step; a single longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches bounded by bytes as well as by rows, since texts can be long.
+
+    A bound that the session already sets is left as it is.
+    """
+    if df.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+    return df.mapInArrow(run, schema)
 
 
 def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -54,7 +65,7 @@ def with_text_columns(
                 made = [pa.array(v, t.type) for v, t in zip(compute(part.column(text)), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + made, names=names)
 
-    return df.mapInArrow(run, StructType(kept + new))
+    return map_batches(df, run, StructType(kept + new))
 
 
 def _arrow_fields(fields: list[StructField]) -> list[pa.Field]:
