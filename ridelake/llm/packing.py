@@ -32,6 +32,7 @@ SEQUENCE = 2048
 END = 0
 SALTS = 64  # pieces of one length are numbered in so many parts side by side
 CACHED = 200_000  # words whose ids a task remembers
+SLICE_BYTES = 1 << 20  # text cut into words at a time
 
 
 class WordCache:
@@ -43,6 +44,8 @@ class WordCache:
     """
 
     def __init__(self, path: str):
+        # Spark runs one task per core; more threads would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -52,8 +55,11 @@ class WordCache:
         self.later: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        out = []
+        for i in range(0, len(texts), 1000):
+            found = self.tokenizer.encode_batch_fast(texts[i : i + 1000], add_special_tokens=False)
+            out += [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return out
 
     def _learn(self, cache: dict, words: set[str], lead: str) -> None:
         if len(cache) > CACHED:
@@ -87,7 +93,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", size
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 rows, piece, start, length, ids = [], [], [], [], []
                 for row, found in enumerate(cache.ids(texts)):
