@@ -59,19 +59,19 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        types = pa.schema(_arrow_fields(new))
+        types = [arrow_type(f) for f in new]
         for batch in batches:
             for part in slices(batch, text):
-                made = [pa.array(v, t.type) for v, t in zip(compute(part.column(text)), types, strict=True)]
+                made = [pa.array(v, t) for v, t in zip(compute(part.column(text)), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + made, names=names)
 
     return map_batches(df, run, StructType(kept + new))
 
 
-def _arrow_fields(fields: list[StructField]) -> list[pa.Field]:
+def arrow_type(field: StructField) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
-    return [pa.field(f.name, to_arrow_type(f.dataType)) for f in fields]
+    return to_arrow_type(field.dataType)
 
 
 def whole_rows(df: DataFrame, text: str) -> DataFrame:
