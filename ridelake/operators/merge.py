@@ -43,6 +43,16 @@ def merge_rows(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(incoming.select(*current.columns))
 
 
+def merge_newest(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Upsert in which, per key, the row with the latest origin stays; of equal origins the incoming one.
+
+    Rows of unknown origin are older than any other.
+    """
+    both = current.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
+    order = [F.col("_request_date").desc_nulls_last(), F.col("_load_seq").desc_nulls_last(), F.col("_new").desc()]
+    return first_per_key(both, keys, order).drop("_new")
+
+
 def merge_supplied(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert where ``incoming`` supplies only some columns.
 

@@ -1,32 +1,34 @@
 """Keyed Parquet tables: read, create, upsert touched partitions, append unique keys.
 
-No table format with ``MERGE`` is assumed.  An upsert stages its incoming rows,
-reads back only the target partitions they touch, merges, stages the result,
-and replaces exactly those partitions with a dynamic partition overwrite.  The
-replace is not atomic across partitions; a load stopped midway is completed by
-running it again (with ``force`` for backfills), since every step is
-repeatable.
+No table format with ``MERGE`` is assumed.  An upsert stores its incoming rows
+once, merges them with the target partitions they touch, and stores the merged
+partitions beside the table before it replaces any.  If it is stopped while
+replacing, the next upsert finds the stored partitions and finishes the job
+first, so no stored row is lost.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.merge import first_per_key, merge_rows
-from ridelake.tables import TableSpec
+from ridelake.operators.merge import first_per_key, merge_newest, merge_rows
+from ridelake.session import run_dir
+from ridelake.tables import ORIGIN, TableSpec
 
-# Above this many touched partitions the partition list is joined rather than
-# inlined as a literal filter; both prune, the literal form also at file listing.
-_MAX_LITERAL_PARTITIONS = 5000
+
+def _hadoop(spark: SparkSession, path: str):
+    """The path and its file system, as Hadoop objects."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -52,6 +54,12 @@ def with_partition(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df
 
 
+def stored_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The columns as stored: the table's own, the row's origin (null where ``df`` has none), the partition."""
+    origin = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in ORIGIN]
+    return with_partition(df.select(*spec.columns, *(origin if spec.tracked else [])), spec)
+
+
 def _writer(df: DataFrame, spec: TableSpec):
     # Group rows of one partition into few tasks so each partition folder gets
     # few files; under adaptive execution a rebalance also splits a partition
@@ -62,13 +70,13 @@ def _writer(df: DataFrame, spec: TableSpec):
 
 def replace_table(df: DataFrame, path: str, spec: TableSpec) -> None:
     """Writes ``df`` as the whole table, replacing whatever was there."""
-    _writer(with_partition(df.select(*spec.columns), spec), spec).mode("overwrite").parquet(path)
+    _writer(stored_rows(df, spec), spec).mode("overwrite").parquet(path)
 
 
 def create_if_missing(spark: SparkSession, path: str, spec: TableSpec) -> None:
     """Creates an empty table with the declared schema when none exists."""
     if not path_exists(spark, path):
-        with_partition(empty_table(spark, spec), spec).write.partitionBy(spec.partition_col).parquet(path)
+        stored_rows(empty_table(spark, spec), spec).write.partitionBy(spec.partition_col).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, spec: TableSpec) -> None:
@@ -86,8 +94,29 @@ def partition_values(df: DataFrame, spec: TableSpec) -> list:
     return [r[0] for r in with_partition(df.select(*spec.columns), spec).select(spec.partition_col).distinct().collect()]
 
 
-def _partition_filter(df: DataFrame, spec: TableSpec, parts: list) -> DataFrame:
-    return df.filter(F.col(spec.partition_col).isin(parts))
+def _merges_dir(path: str) -> str:
+    return f"{path.rstrip('/')}_merges"
+
+
+def finish_merges(spark: SparkSession, path: str, spec: TableSpec) -> None:
+    """Finishes a replacement of partitions that an earlier, stopped upsert began."""
+    folder, fs = _hadoop(spark, _merges_dir(path))
+    if not fs.exists(folder):
+        return
+    for name in sorted(status.getPath().getName() for status in fs.listStatus(folder)):
+        merge = f"{_merges_dir(path)}/{name}"
+        if path_exists(spark, f"{merge}/ready") and not path_exists(spark, f"{merge}/done"):
+            _replace_from(spark, merge, path, spec)
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    hpath, fs = _hadoop(spark, path)
+    fs.create(hpath, True).close()
+
+
+def _replace_from(spark: SparkSession, merge: str, path: str, spec: TableSpec) -> None:
+    replace_partitions(spark.read.schema(spec.stored_schema).parquet(f"{merge}/rows"), path, spec)
+    _mark(spark, f"{merge}/done")
 
 
 def upsert(
@@ -95,39 +124,32 @@ def upsert(
     incoming: DataFrame,
     path: str,
     spec: TableSpec,
-    staging: str | None = None,
-    parts: list | None = None,
+    newest: bool = False,
 ) -> list:
     """Upserts ``incoming`` (one row per key, every column supplied) into the table at ``path``.
 
-    Returns the partition values rewritten.  A caller that already knows
-    them (every key carries its partition, so the rows a choice was made
-    from have the same partitions as the choice) passes ``parts`` and saves
-    computing ``incoming`` twice.  When ``incoming`` is costly to
-    compute, pass ``staging`` (a fresh folder of this run on shared storage)
-    and it is written there once and read back.  The merged partitions are
-    written with a dynamic partition overwrite straight onto the table: every
-    task reads its partition files before the job commits, and the commit
-    swaps only the touched partition folders.
+    Returns the partition values rewritten.  With ``newest`` an incoming row
+    replaces a stored one only if its origin is not older.  ``incoming`` is
+    computed once.  One upsert at a time may run on a table.
     """
-    inc = with_partition(incoming.select(*spec.columns), spec)
-    if staging:
-        inc.write.mode("overwrite").parquet(f"{staging}/incoming")
-        inc = spark.read.schema(spec.stored_schema).parquet(f"{staging}/incoming")
-    if parts is None:
-        parts = partition_values(inc, spec)
+    finish_merges(spark, path, spec)
+    fresh = f"{run_dir(spark, spec.name)}/incoming"
+    stored_rows(incoming, spec).write.parquet(fresh)
+    inc = spark.read.schema(spec.stored_schema).parquet(fresh)
+    # A list bounded by the calendar; as a literal filter it prunes folders at file listing.
+    parts = [r[0] for r in inc.select(spec.partition_col).distinct().collect()]
+    create_if_missing(spark, path, spec)
     if not parts:
-        create_if_missing(spark, path, spec)
         return []
-    current = read_target(spark, path, spec, with_partition=True)
-    if len(parts) <= _MAX_LITERAL_PARTITIONS:
-        current = _partition_filter(current, spec, parts)
-    else:
-        touched = inc.select(spec.partition_col).distinct()
-        current = current.join(touched, spec.partition_col, "left_semi")
+    current = spark.read.schema(spec.stored_schema).parquet(path).filter(F.col(spec.partition_col).isin(parts))
     keys = list(spec.keys) + ([spec.partition_col] if spec.derived_partition else [])
-    merged = merge_rows(current, inc.select(*current.columns), keys)
-    replace_partitions(merged, path, spec)
+    merged = (merge_newest if newest else merge_rows)(current, inc.select(*current.columns), keys)
+    merge = f"{_merges_dir(path)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(f"{merge}/rows")
+    _mark(spark, f"{merge}/ready")
+    _replace_from(spark, merge, path, spec)
+    rows, fs = _hadoop(spark, f"{merge}/rows")
+    fs.delete(rows, True)
     return parts
 
 
@@ -165,7 +187,11 @@ def append_unique(
     depend on the table after the append.
     """
     keys = list(spec.keys)
-    current = read_target(spark, path, spec)
+    batch.write.mode("overwrite").parquet(f"{staging}/batch")
+    batch = spark.read.schema(batch.schema).parquet(f"{staging}/batch")
+    # Only the stored partitions that the batch's keys can be in are read.
+    current = read_target(spark, path, spec, with_partition=True)
+    current = current.filter(F.col(spec.partition_col).isin(partition_values(batch, spec)))
     if on_conflict == "error":
         conflicts = key_conflicts(batch, current, keys)
         if conflicts.limit(1).count() > 0:
@@ -178,5 +204,5 @@ def append_unique(
         raise ValueError(f"unknown on_conflict mode {on_conflict!r}")
     rows.write.mode("overwrite").parquet(f"{staging}/append")
     staged = spark.read.schema(spec.schema).parquet(f"{staging}/append")
-    _writer(with_partition(staged, spec), spec).mode("append").parquet(path)
+    _writer(stored_rows(staged, spec), spec).mode("append").parquet(path)
     return staged

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ridelake.functions.calendar import date_spine, newest_first
 from ridelake.operators.conform import conform_feed, distinct_positions
 from ridelake.operators.merge import earliest_request_wins
-from ridelake.operators.writes import partition_values, read_target, replace_table, upsert
+from ridelake.operators.writes import path_exists, read_target, replace_table, upsert
 from ridelake.session import run_dir, table_path
 from ridelake.sources.landed import read_feed, read_stored
 from ridelake.tables import ARRIVAL_FEED, BOARDING_FEED, FEEDS, RUNTIME_FEED, FeedSpec
@@ -32,9 +32,6 @@ QUARTER_END = dt.date(2024, 3, 31)
 # The day an operator force-reloads after the vendor corrected it.
 RELOAD_DAY = dt.date(2024, 3, 5)
 
-# A calendar range longer than this is refused rather than listed on the driver.
-MAX_RANGE_DAYS = 366 * 50
-
 
 # ---------------------------------------------------------------- gap detection
 
@@ -92,8 +89,6 @@ def pending_day_list(
     spark: SparkSession, table: DataFrame, spec: FeedSpec, start: dt.date, end: dt.date, force: bool = False
 ) -> list[dt.date]:
     """The pending days, newest first, as the driver-side request list."""
-    if (end - start).days > MAX_RANGE_DAYS:
-        raise ValueError(f"range {start}..{end} is longer than {MAX_RANGE_DAYS} days")
     rows = pending_days(spark, table, spec, start, end, force).orderBy(F.col("day").desc()).collect()
     return [r["day"] for r in rows]
 
@@ -119,7 +114,22 @@ def rejected_rows(offered: DataFrame) -> DataFrame:
 
 def chosen_rows(offered: DataFrame, spec: FeedSpec) -> DataFrame:
     """One valid row per key: the earliest request, then the highest position."""
-    return earliest_request_wins(valid_rows(offered), spec.target.keys).select(*spec.target.columns)
+    return with_origin(earliest_request_wins(valid_rows(offered), spec.target.keys), spec)
+
+
+def with_origin(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The target's columns and the extract position each row came from, as tracked tables store it."""
+    position = [F.col("request_date").alias("_request_date"), F.col("load_seq").alias("_load_seq")]
+    return rows.select(*spec.target.columns, *position)
+
+
+def quarantine(spark: SparkSession, offered: DataFrame, spec: FeedSpec, path: str) -> None:
+    """Appends failing extract positions with their reason to the table at ``path``, each position once."""
+    rejected = rejected_rows(offered).withColumn("feed", F.lit(spec.feed))
+    if path_exists(spark, path):
+        known = spark.read.schema(rejected.schema).parquet(path).select("feed", "request_date", "load_seq")
+        rejected = rejected.join(known, ["feed", "request_date", "load_seq"], "left_anti")
+    rejected.select("request_date", "load_seq", "reason", "feed").write.mode("append").partitionBy("feed").parquet(path)
 
 
 @dataclass
@@ -144,8 +154,8 @@ def run_backfill(
 ) -> BackfillRun:
     """Backfills the table at ``target_path`` from the extracts at ``feed_path``.
 
-    Creates the table if missing, quarantines failing rows (appended to
-    ``quarantine_path`` with their reason), and rewrites only the partitions
+    Creates the table if missing, adds failing rows to ``quarantine_path``
+    with their reason, and rewrites only the partitions
     whose days the chosen rows carry, which may be days outside the request
     when a row came late.  A repeated run changes nothing; a run stopped
     midway is completed by rerunning with ``force``.
@@ -156,11 +166,8 @@ def run_backfill(
     offered.write.mode("overwrite").parquet(f"{staging}/offered")
     staged = spark.read.parquet(f"{staging}/offered")
     if quarantine_path:
-        rejected_rows(staged).withColumn("feed", F.lit(spec.feed)).write.mode("append").partitionBy(
-            "feed"
-        ).parquet(quarantine_path)
-    parts = partition_values(valid_rows(staged).select(*spec.target.columns), spec.target)
-    upsert(spark, chosen_rows(staged, spec), target_path, spec.target, parts=parts)
+        quarantine(spark, staged, spec, quarantine_path)
+    parts = upsert(spark, chosen_rows(staged, spec), target_path, spec.target)
     return BackfillRun(pending=pending, offered=staged, partitions=parts)
 
 
@@ -286,8 +293,8 @@ def touched_partitions(stored: DataFrame, chosen: DataFrame, spec: FeedSpec) ->
     """
     keys = list(spec.target.keys)
     day = spec.target.partition_expr()
-    stored_keys = stored.select(*keys).withColumn("_stored", F.lit(True))
-    joined = chosen.select(*keys).withColumn("date", day).join(stored_keys, keys, "left")
+    stored_keys = stored.select(*keys).withColumn("date", day).withColumn("_stored", F.lit(True))
+    joined = chosen.select(*keys).withColumn("date", day).join(stored_keys, list(dict.fromkeys([*keys, "date"])), "left")
     return joined.groupBy("date").agg(
         F.count(F.lit(1)).alias("chosen_rows"),
         F.count_if(F.col("_stored").isNull()).alias("new_rows"),
@@ -337,19 +344,16 @@ def boarding_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rebuild_query(spark, data_dir, BOARDING_FEED)
 
 
-def stage_extracts(
-    spark: SparkSession, feed_path: str, spec: FeedSpec, staging_path: str, quarantine_path: str
-) -> None:
-    """Lands extracts into a validated staging table partitioned by ``request_date``.
+def stage_extracts(spark: SparkSession, feed_path: str, spec: FeedSpec, staging_path: str) -> None:
+    """Lands extracts into a checked staging table partitioned by ``request_date``.
 
-    One row per extract position; a re-landed repeat is one row.  Relanding a
-    day replaces that day's partition only.
+    One row per extract position; a re-landed repeat is one row.  Failing rows
+    are kept with their ``reason`` in the same partition, so relanding a day
+    replaces all of it, whether or not any of its rows is valid.
     """
-    offered = offered_rows(spark, feed_path, spec)
-    rejected_rows(offered).write.mode("append").partitionBy("request_date").parquet(quarantine_path)
-    valid = distinct_positions(valid_rows(offered))
+    positions = distinct_positions(offered_rows(spark, feed_path, spec))
     (
-        valid.hint("rebalance", "request_date")
+        positions.hint("rebalance", "request_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("request_date")
@@ -360,17 +364,18 @@ def stage_extracts(
 def _staging_query(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
     run = run_dir(spark, f"{spec.feed}-staging")
     path = f"{run}/staging"
-    stage_extracts(spark, table_path(data_dir, spec.feed_table), spec, path, f"{run}/quarantine")
+    stage_extracts(spark, table_path(data_dir, spec.feed_table), spec, path)
     return read_staging(spark, path, spec)
 
 
 def read_staging(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
-    """A staging table: ``request_date, load_seq`` and the target's columns."""
+    """The valid rows of a staging table: ``request_date, load_seq`` and the target's columns."""
     schema = T.StructType(
         [T.StructField("request_date", T.DateType()), T.StructField("load_seq", T.LongType())]
         + spec.target.schema.fields
     )
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("reason", T.StringType())])).parquet(path)
+    return rows.filter(F.col("reason").isNull()).select(*schema.fieldNames())
 
 
 def arrival_extract_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ content hash, is what tells an unchanged resend from a corrected file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.names import (
@@ -19,8 +19,12 @@ from ridelake.functions.names import (
     is_lock_file,
     is_workbook,
 )
+from ridelake.operators.writes import replace_table
 from ridelake.plans import connector, monthly, roster
+from ridelake.session import run_dir, table_path
 from ridelake.sources.inbox import LEDGER_SCHEMA, inbox_tables, latest_deliveries, latest_loads
+from ridelake.sources.landed import read_stored
+from ridelake.tables import BLOCK_RIDERSHIP, HC_RIDERSHIP, OPERATORS
 
 REASON_LOCK_FILE = "lock_file"
 REASON_NOT_WORKBOOK = "not_workbook"
@@ -52,11 +56,24 @@ def load_deliveries(
 ) -> None:
     """Runs each delivery through the load its folder names and records the loaded ones in the ledger.
 
+    Several deliveries of one path load one after another as they arrived, so
+    the last one's rows stay and its ledger entry is the latest.
+
     ``targets`` names the tables: ``connector``, ``monthly``, ``roster`` and
     ``ledger``.  A monthly grid without date headers loads nothing and gets
     no ledger entry, so it stays pending; the ledger is appended only after
     the loads succeeded.
     """
+    arrival = Window.partitionBy("path").orderBy("delivered_at", "delivery_id")
+    numbered = deliveries.withColumn("_turn", F.row_number().over(arrival))
+    for turn in range(1, (numbered.agg(F.max("_turn")).first()[0] or 0) + 1):
+        _load_once(spark, numbered.filter(F.col("_turn") == turn).drop("_turn"), sheet_rows, targets, f"{staging}/{turn}")
+
+
+def _load_once(
+    spark: SparkSession, deliveries: DataFrame, sheet_rows: DataFrame, targets: dict[str, str], staging: str
+) -> None:
+    """Loads deliveries of different paths."""
     conn = deliveries.filter(F.col("path").startswith(CONNECTOR_FOLDER))
     connector.load_connector(spark, conn, sheet_rows, targets["connector"], f"{staging}/connector")
     grids = deliveries.filter(F.col("path").startswith(MONTHLY_FOLDER))
@@ -74,6 +91,21 @@ def load_deliveries(
     entries.write.mode("append").parquet(targets["ledger"])
 
 
+def not_recorded(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Deliveries without a ledger entry of their own, so that a repeated batch loads only what it still owes.
+
+    Entries made since a content first arrived are dealt to its deliveries in order.
+    """
+    same = Window.partitionBy("path", "content_sha256")
+    nth = deliveries.withColumn("_nth", F.row_number().over(same.orderBy("delivered_at", "delivery_id")))
+    nth = nth.withColumn("_since", F.min("delivered_at").over(same))
+    entries = ledger.select(F.col("path").alias("_path"), F.col("content_sha256").alias("_sha256"), "loaded_at")
+    own = (F.col("_path") == F.col("path")) & (F.col("_sha256") == F.col("content_sha256")) & (F.col("loaded_at") >= F.col("_since"))
+    counts = nth.join(entries, own).groupBy("delivery_id").agg(F.count("*").alias("_entries"))
+    kept = nth.join(counts, "delivery_id", "left").filter(F.coalesce("_entries", F.lit(0)) < F.col("_nth"))
+    return kept.select(*deliveries.columns)
+
+
 def ingest_pending(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -96,10 +128,23 @@ def ingest_pending(
     return taken.select("path", "delivery_id", "content_sha256")
 
 
+def load_targets(spark: SparkSession, data_dir: str, run: str) -> dict[str, str]:
+    """Tables of one run to load workbooks into; the roster table starts with the stored rows."""
+    targets = {
+        "connector": f"{run}/{HC_RIDERSHIP.name}",
+        "monthly": f"{run}/{BLOCK_RIDERSHIP.name}",
+        "roster": f"{run}/{OPERATORS.name}",
+        "ledger": f"{run}/load_ledger",
+    }
+    replace_table(read_stored(spark, table_path(data_dir, "stored_operators"), OPERATORS), targets["roster"], OPERATORS)
+    return targets
+
+
 def workbook_ingest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inbox workbooks to load: each path once, again only when its content changed."""
-    deliveries, ledger, _ = inbox_tables(spark, data_dir)
-    return pending_workbooks(deliveries, ledger)
+    """Loads inbox workbooks, each path once and again only when its content changed; the deliveries taken."""
+    deliveries, ledger, sheet_rows = inbox_tables(spark, data_dir)
+    run = run_dir(spark, "inbox-pending")
+    return ingest_pending(spark, deliveries, ledger, sheet_rows, load_targets(spark, data_dir, run), f"{run}/staging")
 
 
 def inbox_ignored_files(spark: SparkSession, data_dir: str) -> DataFrame:

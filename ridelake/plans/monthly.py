@@ -22,7 +22,7 @@ from ridelake.functions.cells import block_number, is_blank, is_count_cell, labe
 from ridelake.functions.names import MONTHLY_FOLDER
 from ridelake.operators.merge import first_per_key
 from ridelake.operators.sheets import column_value_counts, forward_fill, promote_header, skip_sheets
-from ridelake.operators.writes import partition_values, upsert
+from ridelake.operators.writes import upsert
 from ridelake.session import run_dir, shared_dir
 from ridelake.sources.inbox import inbox_tables, latest_deliveries, rows_of, unchanged_since_load
 from ridelake.tables import BLOCK_RIDERSHIP
@@ -82,7 +82,7 @@ def grid_parts(sheet_rows: DataFrame, files: DataFrame) -> GridParts:
     sheets = sheets.withColumn(
         "dates",
         F.filter(
-            F.transform(F.slice("kept", 3, 1 << 20), lambda p: F.struct(p.alias("pos"), header_day(p).alias("day"))),
+            F.transform(F.filter("kept", lambda p, i: i >= 2), lambda p: F.struct(p.alias("pos"), header_day(p).alias("day"))),
             lambda x: x["day"].isNotNull(),
         ),
     )
@@ -169,12 +169,17 @@ class GridLoad:
 
 def _pipeline(deliveries: DataFrame, ledger: DataFrame, sheet_rows: DataFrame):
     files = grid_files(deliveries)
-    parts = grid_parts(sheet_rows, files)
+    parts = grid_parts(sheet_rows, changed_files(files, ledger))
     status = file_status(files, ledger, parts.sheets)
     cells = record_cells(kept_rows(parts, status))
     return files, parts, status, cells
 
 
+def changed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Grid files to parse: those whose content differs from their last recorded load."""
+    return unchanged_since_load(files, ledger).filter(~F.col("unchanged")).drop("unchanged")
+
+
 def valid_cells(cells: DataFrame) -> DataFrame:
     return cells.filter(F.col("reason").isNull())
 
@@ -187,21 +192,23 @@ def load_monthly(
     target_path: str,
     ledger_path: str,
     staging: str,
+    force: bool = False,
 ) -> GridLoad:
     """Upserts new or changed grids into the block ridership table and records them in the ledger.
 
-    Inputs stay in place.  An unchanged resend loads nothing; a file lacking
+    Inputs stay in place.  An unchanged resend loads nothing unless ``force``
+    asks for every grid in ``deliveries``; a file lacking
     date headers loads nothing and stays pending.  One ledger entry (path,
     content hash, time, rows) is appended per file loaded, after the upsert
     succeeded.
     """
-    _, parts, status, cells = _pipeline(deliveries, ledger, sheet_rows)
+    _, parts, status, cells = _pipeline(deliveries, ledger.limit(0) if force else ledger, sheet_rows)
     status.write.mode("overwrite").parquet(f"{staging}/status")
     cells.write.mode("overwrite").parquet(f"{staging}/cells")
     staged_cells = spark.read.parquet(f"{staging}/cells")
     valid = valid_cells(staged_cells)
     rows = last_cell_wins(valid)
-    upsert(spark, rows, target_path, BLOCK_RIDERSHIP, parts=partition_values(valid, BLOCK_RIDERSHIP))
+    upsert(spark, rows, target_path, BLOCK_RIDERSHIP)
     staged_status = spark.read.parquet(f"{staging}/status")
     per_file = valid.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     entries = (
@@ -278,7 +285,7 @@ def grid_filled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept grid rows whose route or block label was carried down from a row above."""
     deliveries, ledger, sheet_rows = inbox_tables(spark, data_dir)
     files = grid_files(deliveries)
-    parts = grid_parts(sheet_rows, files)
+    parts = grid_parts(sheet_rows, changed_files(files, ledger))
     status = file_status(files, ledger, parts.sheets)
     rows = kept_rows(parts, status)
     return rows.filter(F.col("route_filled") | F.col("block_filled")).select(

@@ -11,21 +11,14 @@ _WORK_SUBDIR = "ridelake-work"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The folder that the cluster shares for checkpoints, named by ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` is read from the session.  When it is unset (a
-    bare local session, as in unit tests) the session's warehouse folder is
-    used instead and registered as the checkpoint folder, so that lineage cuts
-    and staging land in the same place.
+    Staged tables go there too.  Without the setting there is no folder that
+    all executors are sure to see, so that is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        if sc_dir:
-            base = sc_dir.rsplit("/", 1)[0]
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(base)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -30,6 +30,11 @@ def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def column_types(url: str) -> dict[str, str]:
+    """SQL types by column type; SQL Server's TIMESTAMP is a row version, its date and time type DATETIME2."""
+    return _SQL_TYPES | ({"timestamp_ntz": "DATETIME2"} if url.startswith("jdbc:sqlserver:") else {})
+
+
 def merge_statement(target: str, staging: str, spec: TableSpec) -> str:
     """A standard SQL ``MERGE`` from ``staging`` into ``target`` on the table's key."""
     on = " AND ".join(f"t.{_quote(k)} = s.{_quote(k)}" for k in spec.keys)
@@ -39,7 +44,7 @@ def merge_statement(target: str, staging: str, spec: TableSpec) -> str:
     matched = f" WHEN MATCHED THEN UPDATE SET {sets}" if sets else ""
     return (
         f"MERGE INTO {target} t USING {staging} s ON ({on}){matched} "
-        f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
+        f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals});"
     )
 
 
@@ -59,7 +64,7 @@ def export_table(
     """
     props = dict(properties or {})
     staging = f"{target}_staging"
-    rows = df.select(*spec.columns).coalesce(num_partitions)
+    rows = df.select(*spec.columns).repartition(num_partitions)
     rows.write.mode("overwrite").option("truncate", "true").jdbc(url, staging, properties=props)
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
@@ -67,11 +72,14 @@ def export_table(
         jprops.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
-        found = conn.getMetaData().getTables(None, None, target, None)
-        exists = found.next()
-        found.close()
+        # Databases store unquoted names in upper or lower case.
+        exists = False
+        for name in {target, target.upper(), target.lower()}:
+            found = conn.getMetaData().getTables(None, None, name, None)
+            exists = exists or found.next()
+            found.close()
         if not exists:
-            create = ", ".join(f"{_quote(c)} {_SQL_TYPES[f.dataType.simpleString()]}" for c, f in zip(spec.columns, spec.schema.fields))
+            create = ", ".join(f"{_quote(c)} {column_types(url)[f.dataType.simpleString()]}" for c, f in zip(spec.columns, spec.schema.fields))
             keys = ", ".join(_quote(k) for k in spec.keys)
             ddl = conn.createStatement()
             ddl.executeUpdate(f"CREATE TABLE {target} ({create}, PRIMARY KEY ({keys}))")

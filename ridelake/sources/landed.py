@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from ridelake.tables import FeedSpec, TableSpec
 
-# Above this many requested days the day list is joined instead of inlined.
-_MAX_LITERAL_DAYS = 5000
-
 
 def read_feed(
     spark: SparkSession,
@@ -32,11 +29,7 @@ def read_feed(
         return df
     if isinstance(request_days, DataFrame):
         return df.join(F.broadcast(request_days.select(F.col("day").alias("request_date"))), "request_date", "left_semi")
-    days = list(request_days)
-    if len(days) > _MAX_LITERAL_DAYS:
-        day_df = spark.createDataFrame([(d,) for d in days], "day date")
-        return read_feed(spark, path, spec, day_df)
-    return df.filter(F.col("request_date").isin(days))
+    return df.filter(F.col("request_date").isin(list(request_days)))
 
 
 def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

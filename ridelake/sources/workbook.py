@@ -170,11 +170,9 @@ def decode_workbook(data: bytes) -> Iterator[tuple[int, str, int, list]]:
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            for sheet_idx, name, row_idx, cells in decode_workbook(content):
-                out.append((path, sheet_idx, name, row_idx, cells))
-        yield pd.DataFrame(out, columns=["source_file", "sheet_idx", "sheet_name", "row_idx", "cells"])
+            rows = [(path, *row) for row in decode_workbook(content)]
+            yield pd.DataFrame(rows, columns=["source_file", "sheet_idx", "sheet_name", "row_idx", "cells"])
 
 
 def read_workbook_files(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
@@ -196,14 +194,3 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
     partitioned, one Arrow batch holding a few files.
     """
     return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
-
-
-def scan_deliveries(files: DataFrame, deliveries: DataFrame, inbox_root: str) -> DataFrame:
-    """Sheet rows keyed like the inbox: ``delivery_id`` and ``source_file`` relative to ``inbox_root``."""
-    decoded = scan_workbooks(files)
-    root = inbox_root.rstrip("/") + "/"
-    relative = F.substring_index(F.col("source_file"), root, -1)
-    keyed = decoded.withColumn("path", relative).join(deliveries.select("path", "delivery_id"), "path")
-    return keyed.select(
-        "delivery_id", F.col("path").alias("source_file"), "sheet_idx", "sheet_name", "row_idx", "cells"
-    ).select(*SHEET_ROWS_SCHEMA.fieldNames())

@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ridelake.functions.names import is_workbook
-from ridelake.operators.writes import replace_table
-from ridelake.plans.inbox import load_deliveries
-from ridelake.session import run_dir, table_path
-from ridelake.sources.inbox import DELIVERIES_SCHEMA, inbox_tables, latest_loads
-from ridelake.sources.landed import read_stored
-from ridelake.tables import BLOCK_RIDERSHIP, HC_RIDERSHIP, OPERATORS
+from ridelake.operators.writes import path_exists
+from ridelake.plans.inbox import load_deliveries, load_targets, not_recorded
+from ridelake.session import run_dir
+from ridelake.sources.inbox import DELIVERIES_SCHEMA, inbox_tables, latest_loads, read_ledger
 
 # Python workers run the per-path step without this package installed: the
 # module's functions travel to them by value.
@@ -84,6 +82,8 @@ def load_batch(spark: SparkSession, sheet_rows: DataFrame, targets: dict[str, st
         deliveries = loading.select(
             "delivery_id", "path", "delivered_at", F.lit(None).cast("bigint").alias("size_bytes"), "content_sha256"
         )
+        if path_exists(session, targets["ledger"]):
+            deliveries = not_recorded(deliveries, read_ledger(session, targets["ledger"]))
         load_deliveries(session, deliveries, sheet_rows, targets, f"{work}/batches/{batch_id}")
 
     return run
@@ -119,13 +119,7 @@ def inbox_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries the inbox stream loads: each workbook once, again only when its content changed."""
     _, ledger, sheet_rows = inbox_tables(spark, data_dir)
     run = run_dir(spark, "inbox-stream")
-    targets = {
-        "connector": f"{run}/{HC_RIDERSHIP.name}",
-        "monthly": f"{run}/{BLOCK_RIDERSHIP.name}",
-        "roster": f"{run}/{OPERATORS.name}",
-        "ledger": f"{run}/load_ledger",
-    }
-    replace_table(read_stored(spark, table_path(data_dir, "stored_operators"), OPERATORS), targets["roster"], OPERATORS)
+    targets = load_targets(spark, data_dir, run)
     run_inbox_stream(spark, data_dir, ledger, sheet_rows, targets, f"{run}/stream", file_glob="file_deliveries.parquet")
     decided = spark.read.schema(DECISION_SCHEMA).parquet(f"{run}/stream/loads")
     return decided.select("delivery_id", "path", "content_sha256")

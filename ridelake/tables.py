@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Request day and position of the extract row that a stored row was loaded from; null when unknown.
+ORIGIN = [T.StructField("_request_date", T.DateType()), T.StructField("_load_seq", T.LongType())]
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A keyed target table.
@@ -31,6 +35,8 @@ class TableSpec:
     partition_col: str
     partition_expr: Callable[[], Column]
     lengths: dict[str, int] = field(default_factory=dict)
+    # Whether rows are stored with the extract position they came from (``ORIGIN``).
+    tracked: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -43,9 +49,10 @@ class TableSpec:
     @property
     def stored_schema(self) -> T.StructType:
         """Schema of the files on disk, partition column included."""
-        if not self.derived_partition:
-            return self.schema
-        return T.StructType(self.schema.fields + [T.StructField(self.partition_col, T.DateType())])
+        fields = self.schema.fields + (ORIGIN if self.tracked else [])
+        if self.derived_partition:
+            fields = fields + [T.StructField(self.partition_col, T.DateType())]
+        return T.StructType(fields)
 
     @property
     def non_keys(self) -> list[str]:
@@ -99,6 +106,7 @@ ARRIVALS = TableSpec(
     partition_col="date",
     partition_expr=lambda: F.col("date"),
     lengths={"route": 50, "block_id": 100, "on_time_status": 10, "vehicle": 20},
+    tracked=True,
 )
 
 RUNTIMES = TableSpec(
@@ -108,6 +116,7 @@ RUNTIMES = TableSpec(
     partition_col="start_day",
     partition_expr=lambda: F.to_date("starttime"),
     lengths={"busid": 10},
+    tracked=True,
 )
 
 BOARDINGS = TableSpec(
@@ -120,6 +129,7 @@ BOARDINGS = TableSpec(
     partition_col="event_day",
     partition_expr=lambda: F.to_date("datetime"),
     lengths={"vehicle": 15, "route": 20, "stop": 70},
+    tracked=True,
 )
 
 OPERATORS = TableSpec(

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -22,13 +23,11 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
     )
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        # Tests set their own shared folder only where the environment names none.
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ridelake-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests set their own shared folder only where the session names none.
-        folder = tempfile.mkdtemp(prefix="ridelake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -1,6 +1,6 @@
 """The database merge statement the JDBC export issues."""
 
-from ridelake.sources.jdbc import merge_statement
+from ridelake.sources.jdbc import column_types, merge_statement
 from ridelake.tables import RUNTIMES
 
 
@@ -10,3 +10,9 @@ def test_merge_statement_keys_and_columns():
     assert 't."busid" = s."busid" AND t."starttime" = s."starttime"' in sql
     assert 'UPDATE SET "route" = s."route", "endtime" = s."endtime"' in sql
     assert 'INSERT ("busid", "route", "starttime", "endtime")' in sql
+
+
+def test_statement_ends_and_times_suit_sql_server():
+    assert merge_statement("t", "s", RUNTIMES).endswith(";")
+    assert column_types("jdbc:sqlserver://host")["timestamp_ntz"] == "DATETIME2"
+    assert column_types("jdbc:postgresql://host/db")["timestamp_ntz"] == "TIMESTAMP"

@@ -39,3 +39,13 @@ def test_stream_resumes_and_a_relanding_changes_nothing(spark, scratch):
     assert rows == {"CC1": T(2024, 3, 1, 10), "CC2": None}
     quarantined = spark.read.parquet(f"{work}/quarantine").collect()
     assert [(r.load_seq, r.reason) for r in quarantined] == [(3, "null_key")]
+
+
+def test_extracts_may_land_in_any_order(spark, scratch):
+    landing, target, work = f"{scratch}/landing", f"{scratch}/runtimes", f"{scratch}/work"
+    start = T(2024, 3, 1, 8)
+    for day, bus, end in ((31, "CC1", 12), (30, "CC1", 11), (1, "CC9", 9)):
+        _land(spark, landing, [(D(2024, 3, day), 1, "Orange", bus, start, T(2024, 3, 1, end))])
+        run_stream_upsert(spark, landing, RUNTIME_FEED, target, work)
+    rows = {r.busid: r.endtime.hour for r in read_target(spark, target, RUNTIME_FEED.target).collect()}
+    assert rows == {"CC1": 12, "CC9": 9}
