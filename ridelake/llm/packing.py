@@ -15,15 +15,19 @@ alone; repeated rows are packed once each.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ridelake.llm.bpe import byte_letters
 from ridelake.llm.components import staged
 from ridelake.llm.texts import map_batches, slices
 from ridelake.session import table_path
@@ -31,8 +35,10 @@ from ridelake.session import table_path
 SEQUENCE = 2048
 END = 0
 SALTS = 64  # pieces of one length are numbered in so many parts side by side
-CACHED = 200_000  # words whose ids a task remembers
+CACHED = 300_000  # words whose ids a task remembers
 SLICE_BYTES = 1 << 20  # text cut into words at a time
+# How byte-level vocabularies of this family split text before merging.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class WordCache:
@@ -40,7 +46,8 @@ class WordCache:
 
     A byte-level tokenizer never joins characters across a space that stands
     between two visible characters, so texts are cut there.  Texts with other
-    white space beside a space are encoded whole.
+    white space beside a space are encoded whole.  New words go to a second
+    encoder over the same vocabulary that is quicker on short texts.
     """
 
     def __init__(self, path: str):
@@ -51,6 +58,13 @@ class WordCache:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        letters = {letter: byte for byte, letter in enumerate(byte_letters())}
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True).items()
+        # Such vocabularies number their tokens in the order of the merges.
+        ranks = {bytes([letters[c] for c in token]): i for token, i in vocabulary if token not in special}
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self.words = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.first: dict[str, bytes | None] = {}
         self.later: dict[str, bytes | None] = {}
 
@@ -67,7 +81,9 @@ class WordCache:
         new = list(words - cache.keys()) if cache else list(words)
         plain = [w for w in new if w and not w[-1].isspace() and not (lead and w[0].isspace())]
         cache.update(dict.fromkeys(new))
-        cache.update(zip(plain, self._encode([lead + w for w in plain]), strict=True))
+        encode, special = self.words.encode_ordinary, self.special.search
+        for w in plain:
+            cache[w] = self._encode([lead + w])[0] if special(w) else array("I", encode(lead + w)).tobytes()
 
     def ids(self, texts: list[str]) -> list[bytes]:
         cut = [t.split(" ") for t in texts]
