@@ -59,6 +59,7 @@ def text_features(texts: list[bytes]) -> np.ndarray:
         codes = np.add.reduceat(mixed * word[1:], starts, dtype=np.uint32)
         again[1:] = codes[1:] == codes[:-1]
     first = np.searchsorted(starts, begins)
+    again[first[first < len(again)]] = False  # a text's first word follows none
     repeats = np.concatenate(([0], np.cumsum(again)))
     words = np.diff(first)
     size = np.maximum(np.diff(begins) - 1, 1)
