@@ -19,6 +19,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -30,7 +31,7 @@ from tokenizers import Tokenizer
 from ridelake.llm.texts import map_batches, slices
 from ridelake.session import table_path
 
-CACHED = 150_000  # words whose tokens a task remembers
+CACHED = 300_000  # words whose tokens a Python worker remembers
 SLICE_BYTES = 1 << 20  # text encoded at a time
 NEVER = 1 << 60
 
@@ -76,6 +77,7 @@ class WordBpe:
                 self.ends.add_word(shape, (i, len(shape)))
         self.ends.make_automaton()
         self.fits: dict[tuple[int, int], bool] = {}
+        self.known: dict[str, list[int]] = {}
         self.edges: tuple[dict, dict] = ({}, {})
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -104,6 +106,14 @@ class WordBpe:
 
     def word(self, word: str) -> list[int]:
         """Token ids of one word, given in byte letters."""
+        found = self.known.get(word)
+        if found is None:
+            if len(self.known) > CACHED:
+                self.known.clear()
+            found = self.known[word] = self._solved(word)
+        return found
+
+    def _solved(self, word: str) -> list[int]:
         last: list[tuple[int, int] | None] = [None] * (len(word) + 2)
         for end, (token, length) in self.ends.iter(word + _END):
             if last[end + 1] is None:
@@ -175,11 +185,17 @@ class _Remembered(dict):
         return found
 
 
+@lru_cache(maxsize=1)
+def _remembered(vocabulary: str) -> _Remembered:
+    """One memory for all tasks that a Python worker runs."""
+    return _Remembered(WordBpe(vocabulary))
+
+
 def encoded(documents: DataFrame, vocabulary: str, key: str = "doc_id") -> DataFrame:
     """(key, ids, decoded) of every row: its token ids as decimal numbers with a space between, and those decoded."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered = _Remembered(WordBpe(vocabulary))
+        remembered = _remembered(vocabulary)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 ids, decoded = [], []
