@@ -170,7 +170,7 @@ def train(texts: list[bytes], langs: list[str], steps: int = 240, batch: int = 2
 
 def fit(examples: DataFrame) -> LanguageModel:
     """Trains on a bounded sample of rows (doc_id, text, lang): one stretch out of each of ``SAMPLE_TEXTS`` texts."""
-    known = examples.filter(F.col("lang").isNotNull() & F.col("text").rlike("[A-Za-z]"))
+    known = examples.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     place = F.pmod(F.xxhash64("doc_id", "lang"), F.greatest(F.length("text") - STRETCH, F.lit(1))).cast("int") + 1
     piece = known.select("doc_id", "lang", F.col("text").substr(place, F.lit(STRETCH)).alias("text"))
     sample = sample_rows(piece, "doc_id", SAMPLE_TEXTS).toPandas().sort_values(["doc_id", "text"])

@@ -59,6 +59,14 @@ def test_language_of_held_out_texts(spark, odd):
     assert language.predict_languages(odd.limit(0).select("doc_id", "text"), model).count() == 0
 
 
+def test_languages_without_latin_letters_are_learned(spark):
+    words = {"en": ["the", "and", "with", "house"], "ru": ["дом", "река", "что", "только"]}
+    rows = [(i, t, lang) for lang, own in words.items() for i, t in enumerate(_texts(15, own, 60, 12))]
+    model = language.fit(spark.createDataFrame([*rows, (99, "123", "none"), (98, None, "none")], "doc_id long, text string, lang string"))
+    assert model.languages == ["en", "ru"]
+    assert model.predict(["река что".encode(), b"the house"])[0] == ["ru", "en"]
+
+
 def test_quality_ignores_a_view_that_tells_nothing():
     rng = np.random.default_rng(7)
     good, junk = _texts(8, PLAIN, 300), [t.upper().replace(" ", "!! ") for t in _texts(9, PLAIN, 100)]
