@@ -85,5 +85,12 @@ def fold(key: Column, folds: int) -> Column:
 
 
 def sample_rows(df: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, the same ones on every run: those whose key hashes lowest."""
-    return df.orderBy(F.xxhash64(key), key).limit(most)
+    """At most ``most`` rows, the same ones on every run: those whose key hashes lowest.
+
+    Every partition would offer that many rows to the final choice.  A limit on
+    the hash, taken from the row count, leaves about four times ``most`` rows
+    to choose from however many partitions there are.
+    """
+    share = min(1.0, 4 * most / max(1, df.count()))
+    limit = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+    return df.filter(F.xxhash64(key) <= F.lit(limit)).orderBy(F.xxhash64(key), key).limit(most)

@@ -10,10 +10,11 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ridelake.llm import chat, language, packing, pitman_yor, quality, simhash, sketches, toxicity, vectors
 from ridelake.llm.components import components
-from ridelake.llm.texts import whole_rows
+from ridelake.llm.texts import sample_rows, whole_rows
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, row int"
 ODD_ROWS = [
@@ -67,6 +68,13 @@ def test_languages_without_latin_letters_are_learned(spark):
     assert model.predict(["река что".encode(), b"the house"])[0] == ["ru", "en"]
 
 
+def test_sample_holds_the_lowest_hashes(spark):
+    rows = spark.range(20_000)
+    lowest = [r.id for r in rows.orderBy(F.xxhash64("id"), "id").limit(500).collect()]
+    assert [r.id for r in sample_rows(rows, "id", 500).collect()] == lowest
+    assert sample_rows(rows, "id", 30_000).count() == 20_000 and sample_rows(rows.limit(0), "id", 5).count() == 0
+
+
 def test_quality_ignores_a_view_that_tells_nothing():
     rng = np.random.default_rng(7)
     good, junk = _texts(8, PLAIN, 300), [t.upper().replace(" ", "!! ") for t in _texts(9, PLAIN, 100)]
