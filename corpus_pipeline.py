@@ -38,14 +38,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group.
+    """Keeps one document of each near-duplicate group, the one with the smallest id.
 
-    Rows that repeat an id are copies of one document.  A row without an id
-    cannot be named as a copy and stays.
+    Rows are told apart by id and text, so different texts under one id are
+    different documents.  Rows without an id come last in their group.
     """
-    copies = simhash.groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.filter("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    identity = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), F.xxhash64("text").alias("text"))
+    rows = whole_rows(docs, "text").withColumn("identity", identity)
+    found = simhash.groups(rows.select("identity", "text"), "identity")
+    kept = found.filter("identity = component_id").select("identity")
+    return rows.select("identity", "row").join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ shingles' hashes.  Fingerprints that differ in few bits are linked.
 
 Defined results: a null text, like one without words, has fingerprint 0, which
 links like any other; repeated rows share a group; groups are named by their
-smallest id, ids that are null left aside.
+smallest id, ids that are null left aside; a group without any id has no name.
 """
 
 from __future__ import annotations
@@ -159,11 +159,18 @@ def _none_last(batches: Iterator) -> Iterator:
 
 
 def groups(documents: DataFrame, key: str = "doc_id", words: int = SHINGLE_WORDS, bits: int = MOST_BITS) -> DataFrame:
-    """``key``, ``fingerprint`` (signed) and ``component_id`` of every row of ``documents``."""
+    """``key``, ``fingerprint`` (signed) and ``component_id`` of every row of ``documents``.
+
+    Links run between fingerprints, so rows that share an id or have none are
+    told apart.  ``key`` may be of any type that has an order.
+    """
     prints = staged(fingerprints(documents.select(F.col(key).alias("id"), "text"), words), "fingerprints")
     codes = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "fingerprint-classes")
-    joined = components(near_links(codes.filter("id IS NOT NULL"), bits))
-    named = codes.join(joined, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    reached = components(near_links(codes.select(F.col("fingerprint").alias("id"), "fingerprint"), bits))
+    reached = reached.select(F.col("id").alias("fingerprint"), "component")
+    codes = codes.join(reached, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    least = codes.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = codes.join(least, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")
 
 

@@ -173,7 +173,7 @@ def link_counts(classes: DataFrame, joined: DataFrame, least: float = LINKED_FRO
 def near_duplicates(vectors: DataFrame, least: float = LINKED_FROM) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of (vec_id, embedding)."""
     usable = F.exists("embedding", lambda x: x != 0) & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    key = F.when(F.coalesce(usable, F.lit(False)), F.struct(F.xxhash64("embedding").alias("x"), F.xxhash64("embedding", F.lit(1)).alias("y")))
+    key = F.when(F.coalesce(usable, F.lit(False)), F.struct(F.xxhash64("embedding").alias("x"), F.xxhash64(F.lit(1), "embedding").alias("y")))
     rows = vectors.select("vec_id", "embedding", key.alias("key"))
     classes = rows.filter("key IS NOT NULL AND vec_id IS NOT NULL").groupBy("key")
     classes = staged(classes.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vector-classes")

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ridelake.llm import chat, language, packing, pitman_yor, quality, simhash, sketches, toxicity, vectors
 from ridelake.llm.components import components
 from ridelake.llm.texts import sample_rows, whole_rows
@@ -123,6 +124,23 @@ def test_groups_of_odd_rows(odd):
     assert simhash.groups(odd.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_or_have_none_are_told_apart(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(5, one), (5, two), (3, one), (None, two), (None, three), (None, three), (9, None)]
+    found = simhash.groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 5), (3, 3), (5, 3), (5, 5), (9, 9)]
+
+
+def test_pipeline_keeps_one_document_of_each_group(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(5, one, "x"), (5, two, "x"), (5, two, "x"), (3, one, "x"), (None, two, "x"), (None, three, None), (None, three, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, identity string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, three), (3, one), (5, two)]
+    assert corpus_pipeline.near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
 def test_chain_becomes_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 101)], "a long, b long")
     found = {r.id: r.component for r in components(links).collect()}
