@@ -23,8 +23,14 @@ from ridelake.session import table_path
 
 
 def languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that are null or hold no letter; other columns stay, a missing ``lang`` is filled."""
-    found = language.predict_languages(whole_rows(docs, "text"), language.fit(docs))
+    """Drops documents that are null or hold no letter; other columns stay, a missing ``lang`` is filled.
+
+    Where no document names its language, none can be learned and ``lang`` stays missing.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.predict_languages(whole_rows(docs, "text"), model)
     kept = found.filter(F.col("lang_pred") != language.UNKNOWN)
     named = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return kept.select(named.alias("row")).select("row.*")

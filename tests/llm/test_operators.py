@@ -141,6 +141,12 @@ def test_pipeline_keeps_one_document_of_each_group(spark):
     assert corpus_pipeline.near_duplicates(spark, docs.limit(0), "").count() == 0
 
 
+def test_pipeline_keeps_documents_when_no_language_is_named(spark):
+    rows = [(1, "the river", None), (2, "дом", None), (3, None, None), (4, "12 !", None), (5, "", None)]
+    kept = corpus_pipeline.languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(kept.collect()) == rows[:2]
+
+
 def test_chain_becomes_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 101)], "a long, b long")
     found = {r.id: r.component for r in components(links).collect()}
