@@ -7,10 +7,11 @@ turn's text shows where in the span the text lies.  A template whose rendering
 does not begin with the one before has rewritten history: its spans can't be
 trusted for training, so such turns are flagged and carry no loss.
 
-Long conversations are rendered in blocks of ``BLOCK`` turns behind the last
-turn of the block before, so the work per turn and the memory stay bounded.  A
-template may therefore look at the turn before, at the conversation's start and
-at whatever lies in the block.
+Every rendering starts at the conversation's first turn, as a template may look
+at all of it; the work then grows with the square of the conversation's length.
+Templates marked ``turn_local`` render each turn by itself.  Their conversations
+are rendered in blocks of ``BLOCK`` turns, so the work per turn and the memory
+stay bounded.
 
 Defined results: null texts and roles are empty; turns with equal numbers are
 ordered by role, then text; repeated rows are repeated turns; rows without a
@@ -22,7 +23,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,20 +51,26 @@ def unescaped(text: str) -> str:
     return _ESCAPED.sub(lambda m: m[1], text)
 
 
+def turn_local(template: Template) -> Template:
+    """Declares that ``template`` renders every turn the same way whatever the other turns are."""
+    template.turn_local = True
+    return template
+
+
+@turn_local
 def marked_turns(turns: list[Turn]) -> str:
     """The template of this library: ``<turn>role``, a line end, the text, ``</turn>``."""
     return "".join([f"<turn>{escaped(role).replace(chr(10), chr(92) + 'n')}\n{escaped(text)}</turn>\n" for role, text in turns])
 
 
-def turn_spans(template: Template, turns: list[Turn], known: int = 0) -> list[tuple[str, int, int, bool]]:
-    """For each turn from number ``known`` on: added text, begin and end of the turn's own text in it, history kept.
+def turn_spans(template: Template, turns: list[Turn]) -> list[tuple[str, int, int, bool]]:
+    """For each turn: added text, begin and end of the turn's own text in it, history kept.
 
     A turn that made the template rewrite history gets the whole rendering and no span.
     """
     found = []
-    before = template(turns[:known])
-    for k in range(known, len(turns)):
-        role, _ = turns[k]
+    before = template([])
+    for k, (role, _) in enumerate(turns):
         now = template(turns[: k + 1])
         probed = template([*turns[:k], (role, PROBE)])
         begin = probed.find(PROBE, len(before))
@@ -86,16 +93,15 @@ def formatted(conversations: DataFrame, template: Template = marked_turns) -> Da
     """
     turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    block_size = BLOCK if getattr(template, "turn_local", False) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((c, (r, t)) for b in batches for c, r, t in zip(*(b.column(n).to_pylist() for n in ("conv_id", "role", "text")), strict=True))
         done: list[tuple] = []
         for conv, own in groupby(rows, key=lambda row: row[0]):
-            last: list[Turn] = []
-            while block := [turn for _, (_, turn) in zip(range(BLOCK), own, strict=False)]:
-                spans = turn_spans(template, last + block, len(last))
+            while block := [turn for _, turn in islice(own, block_size)]:
+                spans = turn_spans(template, block)
                 done += [(conv, s, *((a, b) if role == TRAINED_ROLE else (0, 0)), kept) for (s, a, b, kept), (role, _) in zip(spans, block, strict=True)]
-                last = block[-1:]
                 if len(done) > 1000:
                     yield _turn_batch(done)
                     done = []

@@ -229,6 +229,14 @@ def test_long_conversations_are_read_in_order(spark):
     assert found[None].n_turns == 1
 
 
+def test_templates_see_the_whole_conversation(spark):
+    rows = spark.createDataFrame([(7, i, "user", f"t{i}") for i in range(70)], "conv_id long, turn long, role string, text string")
+    numbered = lambda turns: "".join(f"{i}:{t};" for i, (_, t) in enumerate(turns))
+    assert [r.formatted for r in chat.formatted(rows, numbered).collect()] == [f"{i}:t{i};" for i in range(70)]
+    latest = lambda turns: "".join(f"{t};" for _, t in turns[-40:])
+    assert [r.history_kept for r in chat.formatted(rows, latest).collect()] == [True] * 40 + [False] * 30
+
+
 def test_language_model_prefers_known_text(spark, odd):
     train = spark.createDataFrame([(t,) for t in _texts(14, PLAIN, 200)] + [(None,)], "text string")
     words, corpus = pitman_yor.fit(train)
