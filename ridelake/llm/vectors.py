@@ -3,8 +3,10 @@
 Every pass gives each vector a row of random hashes (on which side of random
 planes it lies), sorts all vectors by them, and compares each vector with the
 ``WINDOW`` vectors behind it.  Near vectors share most hashes and so stand
-close in most passes; pairs confirmed by their exact cosine are united across
-passes.  Only connections are taken from the passes.  How many links a vector
+close in many passes; pairs confirmed by their exact cosine are united across
+passes.  The more vectors there are, the more of them come between two near
+ones, so the number of passes follows from the row count: a pair at the linking
+cosine meets in at least one pass with a chance of ``RECALL``.  Only connections are taken from the passes.  How many links a vector
 has is then counted within its component, so dense groups lose no link to the
 bounded window: members within half the linking angle of the component's mean
 are all linked to each other and are counted without being compared; the rest
@@ -29,7 +31,7 @@ from ridelake.llm.texts import map_batches
 from ridelake.session import table_path
 
 LINKED_FROM = 0.95
-PASSES = 14
+RECALL = 0.995  # chance that two vectors just near enough to be linked meet in a pass
 WINDOW = 12
 HASHES = 60  # random planes of one pass, the first ones matter most for the order
 BLOCK = 512  # vectors of one component that are compared at a time
@@ -57,8 +59,23 @@ def _pass_codes(units: np.ndarray, passes: int) -> np.ndarray:
     return sides @ (1 << np.arange(HASHES - 1, -1, -1, dtype=np.int64))
 
 
-def neighbour_links(classes: DataFrame, least: float = LINKED_FROM, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+def passes_for(rows: int, least: float = LINKED_FROM, window: int = WINDOW) -> int:
+    """Passes after which a pair at cosine ``least`` among ``rows`` vectors has met with a chance of ``RECALL``.
+
+    Two vectors meet in a pass if they agree on so many first hashes that no more
+    than half a window of vectors is expected to share them.
+    """
+    agree = 1 - np.arccos(np.clip(least, -1, 1)) / np.pi
+    meet = agree ** np.log2(max(2.0, 2 * rows / window))
+    return max(1, int(np.ceil(np.log(1 - RECALL) / np.log1p(-min(meet, 1 - 1e-9)))))
+
+
+_ROW = "pass: int, size: int, code: long, id: long, embedding: array<float>"
+
+
+def neighbour_links(classes: DataFrame, least: float = LINKED_FROM, passes: int | None = None, window: int = WINDOW) -> DataFrame:
     """Links (a, b) between ids whose vectors a chain of confirmed neighbours joins."""
+    passes = passes or passes_for(classes.count(), least, window)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,17 +88,18 @@ def neighbour_links(classes: DataFrame, least: float = LINKED_FROM, passes: int
                 for i in range(passes):
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(b - a, i), pa.int32()), pa.array(sizes[order[a:b]], pa.int32()), pa.array(codes[:, i]), part.column("id"), part.column("embedding")], names=["pass", "size", "code", "id", "embedding"])
 
-    coded = map_batches(classes.select("id", "embedding"), code, "pass int, size int, code long, id long, embedding array<float>")
-    # Every sorted range is read by one task; pairs that a range's end parts meet in other passes.
+    coded = map_batches(classes.select("id", "embedding"), code, f"struct<{_ROW}>")
     ordered = coded.repartitionByRange("pass", "size", "code").sortWithinPartitions("pass", "size", "code")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, seen = None, 0
         for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            if not table.num_rows:
+            if not batch.num_rows:
                 continue
-            whole = table.to_batches()[0]
+            if seen < window:
+                yield end_rows(batch.slice(0, window - seen))
+            seen += batch.num_rows
+            whole = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
             held = whole.slice(max(0, whole.num_rows - window))
             numbers, sizes, ids = (whole.column(c).to_numpy() for c in ("pass", "size", "id"))
             cuts = _runs(numbers, sizes)
@@ -103,9 +121,21 @@ def neighbour_links(classes: DataFrame, least: float = LINKED_FROM, passes: int
                     if (label == before).all():
                         break
                 moved = np.flatnonzero(label != np.arange(b - a))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a + moved]), pa.array(ids[a + label[moved]])], names=["a", "b"])
-
-    return map_batches(ordered, compare, "a long, b long")
+                links = [pa.array(ids[a + moved]), pa.array(ids[a + label[moved]])]
+                yield pa.RecordBatch.from_arrays([*links, pa.nulls(len(moved), whole.to_struct_array().type)], names=["a", "b", "end"])
+        if seen > window:
+            yield end_rows(held.slice(max(0, held.num_rows - (seen - window))))
+
+    def end_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
+        none = pa.nulls(rows.num_rows, pa.int64())
+        return pa.RecordBatch.from_arrays([none, none, rows.to_struct_array()], names=["a", "b", "end"])
+
+    # Every sorted range is read by one task, which also returns the first and last rows
+    # of the range; those are compared again, beside the rows of the ranges around them.
+    kind = f"a long, b long, end struct<{_ROW}>"
+    found = staged(map_batches(ordered, compare, kind), "neighbours")
+    ends = found.filter("end IS NOT NULL").select("end.*").repartition("pass").sortWithinPartitions("pass", "size", "code")
+    return found.union(map_batches(ends, compare, kind)).filter("end IS NULL").select("a", "b")
 
 
 def _counted_apart(outer: DataFrame, members: DataFrame, least: float) -> DataFrame:

@@ -199,6 +199,37 @@ def test_vectors_match_brute_force(spark):
     assert (found.loc[range(901, 906), "n_links"] == 0).all() and found.loc[range(901, 906), "kept"].all()
 
 
+def test_near_vectors_meet_in_tables_of_any_size():
+    rng = np.random.default_rng(16)
+    for rows in (2_000, 60_000, 400_000):
+        units, other = rng.normal(size=(2, rows, 16)).astype(np.float32)
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        a = units[:1000].copy()
+        across = other[:1000] - (other[:1000] * a).sum(axis=1, keepdims=True) * a
+        units[-1000:] = 0.951 * a + np.sqrt(1 - 0.951**2) * across / np.linalg.norm(across, axis=1, keepdims=True)
+        met = np.zeros(1000, bool)
+        passes = vectors.passes_for(rows)
+        for i in range(passes):
+            planes = np.random.default_rng([17, i]).normal(size=(16, 40)).astype(np.float32)
+            place = np.empty(rows, np.int64)
+            place[np.argsort((units @ planes > 0) @ (1 << np.arange(39, -1, -1, dtype=np.int64)))] = np.arange(rows)
+            met |= np.abs(place[:1000] - place[-1000:]) <= vectors.WINDOW
+        assert met.mean() >= 0.985
+
+
+def test_vectors_are_linked_across_the_ends_of_sorted_ranges(spark):
+    angles = np.linspace(0, 1.5, 120)
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))] + [0.0] * 6) for i, a in enumerate(angles)]
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = vectors.neighbour_links(spark.createDataFrame(rows, "id long, embedding array<float>"), passes=1, window=120)
+        found = components(links).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert sorted(found) == [(i, 0) for i in range(1, 120)]
+
+
 def test_sketches_estimate_containment():
     long = " ".join(f"w{i}" for i in range(4000))
     kept = [sketches.kept_hashes(h) for h in sketches.shingle_hashes([t.encode() for t in (long, long[-6000:], "other words " * 9, "", "ab")])]
