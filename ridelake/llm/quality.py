@@ -1,7 +1,8 @@
 """Quality scoring by co-training a text view and a metadata view.
 
-The text view sees only what the text looks like (shares of character classes,
-repeated words, word length); the metadata view sees only source, language and
+The text view sees only the text: its words and word pairs as shares of hashed
+slots, how much these repeat, shares of character classes and word length.  The
+metadata view sees only source, language and
 length.  Each is a logistic classifier.  Over several rounds each view labels
 the unlabelled documents it is sure of, and the other view learns from them.
 Both views are then calibrated on labelled documents kept out of training and
@@ -30,6 +31,8 @@ SAMPLE_CHARS = 20_000  # longest text used for training
 SURE = 0.95  # probability from which a view labels a document for the other one
 KEEP_FROM = 0.5
 META_SLOTS = 64
+WORD_SLOTS = 256  # for words, and as many for word pairs
+SLOT_SCALE = 0.01  # keeps slots that few texts use from outweighing what all texts have
 
 _CLASSES = np.full(256, 7, dtype=np.uint8)  # 7: other marks
 for _i, _chars in enumerate((b" \t\r\v\f", b"\n", bytes(range(97, 123)), bytes(range(65, 91)), b"0123456789", b".,;:'\"()-?", bytes(range(128, 256)))):
@@ -37,8 +40,19 @@ for _i, _chars in enumerate((b" \t\r\v\f", b"\n", bytes(range(97, 123)), bytes(r
 _N_CLASSES = 8
 
 
+def _slot_shares(codes: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled roots of the share of each text's codes in every slot, and the root of the chance that two of its codes share one."""
+    mixed = (codes ^ (codes >> np.uint32(16))) * np.uint32(0x9E3779B1)
+    slot = (mixed >> np.uint32(16)) % WORD_SLOTS
+    counts = np.bincount(owner * WORD_SLOTS + slot, minlength=texts * WORD_SLOTS).reshape(texts, WORD_SLOTS)
+    total = counts.sum(axis=1)
+    alike = np.einsum("ij,ij->i", counts, counts) - total
+    return SLOT_SCALE * np.sqrt(counts / np.maximum(total, 1)[:, None]), np.sqrt(alike / np.maximum(total * (total - 1), 1))
+
+
 def text_features(texts: list[bytes]) -> np.ndarray:
-    """One row per text: character class shares, share of words equal to the word before, word length."""
+    """One row per text: shares of words and word pairs by hash, how likely two of them are
+    equal, character class shares, share of words equal to the word before, word length."""
     joined = b"\n".join(texts) + b"\n"
     raw = np.frombuffer(joined, np.uint8)
     begins = np.concatenate(([0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)))
@@ -48,7 +62,7 @@ def text_features(texts: list[bytes]) -> np.ndarray:
     # Words: runs of anything but white space, each with a hash of its bytes.
     word = np.concatenate(([False], kinds > 1))
     starts = np.flatnonzero(word[1:] & ~word[:-1])
-    again = np.zeros(len(starts), bool)
+    again, codes = np.zeros(len(starts), bool), np.zeros(0, np.uint32)
     if len(starts):
         at = np.arange(len(raw), dtype=np.uint32)
         begun = np.zeros(len(raw), np.uint32)
@@ -63,7 +77,14 @@ def text_features(texts: list[bytes]) -> np.ndarray:
     repeats = np.concatenate(([0], np.cumsum(again)))
     words = np.diff(first)
     size = np.maximum(np.diff(begins) - 1, 1)
+    pairs = codes * np.uint32(0x85EBCA6B)
+    pairs[1:] += codes[:-1]
+    paired = np.ones(len(starts), bool)
+    paired[first[first < len(again)]] = False
+    owner = np.repeat(np.arange(len(texts)), words)
     return np.column_stack([
+        *_slot_shares(codes, owner, len(texts)),
+        *_slot_shares(pairs[paired], owner[paired], len(texts)),
         np.sqrt(np.maximum(shares, 0) / size[:, None]),
         (repeats[first[1:]] - repeats[first[:-1]]) / np.maximum(words, 1),
         np.log1p(size / np.maximum(words, 1)),
@@ -133,7 +154,9 @@ def co_train(text: np.ndarray, meta: np.ndarray, label: np.ndarray, rounds: int
             base = label[judge].mean()
             sure[k] = np.where(p > max(SURE, (1 + base) / 2), 1, np.where(p < min(1 - SURE, base / 2), 0, -1))
         for k, other in (("text", "meta"), ("meta", "text")):
-            labels[k] = np.where(label >= 0, labels[k], sure[other])
+            # Where both are sure and disagree, neither learns from the other.
+            agreed = np.where(sure[k] == 1 - sure[other], -1, sure[other])
+            labels[k] = np.where(label >= 0, labels[k], agreed)
     joint = np.column_stack([models["text"].logit(text[judge]), models["meta"].logit(meta[judge])])
     return QualityModel(models["text"], models["meta"], _Logistic(joint, label[judge].astype(float)))
 

@@ -87,6 +87,25 @@ def test_quality_ignores_a_view_that_tells_nothing():
     assert quality.co_train(text, meta, np.full(400, 1)).scores(text, meta).min() == 1
 
 
+@pytest.mark.parametrize("kind", ["words", "order", "repeats"])
+def test_quality_tells_junk_in_ordinary_letters(kind):
+    # All texts are made up: junk has the letters and word lengths of good texts.
+    rng = random.Random(18)
+    good = _texts(19, PLAIN, 400)
+    if kind == "words":
+        junk = [" ".join(w[::-1] for w in t.split()) for t in _texts(20, PLAIN, 200)]
+    elif kind == "order":
+        good, junk = ([" ".join(PLAIN[(at + i * step) % 10] for i in range(30)) for at in (rng.randrange(10) for _ in range(n))] for step, n in ((1, 400), (3, 200)))
+    else:
+        good = [" ".join(w for _ in range(3) for w in rng.sample(PLAIN, 10)) for _ in range(400)]
+        junk = [" ".join(rng.sample(PLAIN, 2) * 15) for _ in range(200)]
+    text, meta = quality.text_features([t.encode() for t in good + junk]), quality.meta_features(*[[None] * 600] * 3)
+    label = np.repeat([1, 0], [400, 200])
+    known = np.where(np.arange(600) % 2, label, -1)
+    kept = quality.co_train(text, meta, known).scores(text, meta) >= quality.KEEP_FROM
+    assert (kept == label)[known < 0].mean() > 0.97
+
+
 def test_repeated_words_are_measured_per_text():
     found = quality.text_features([b"a a a b", b"", b"b c d", b"  "])
     assert np.allclose(found[:, -2], [0.5, 0, 0, 0])
