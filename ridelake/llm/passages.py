@@ -37,8 +37,9 @@ from ridelake.llm.texts import map_batches, slices, text_bytes
 from ridelake.session import table_path
 
 LENGTH = 50
-GRAM = 20
+GRAM = 24
 BUCKET_BYTES = 16 << 20  # text of the table for each bucket of anchors
+CACHED_BYTES = 1 << 18  # text hashed at a time
 SORTED_BYTES = 1 << 17  # text whose suffixes are sorted at a time; one anchor's text stays together
 
 _LAST = (1 << 63) - 1
@@ -60,20 +61,33 @@ def _packed(*symbols: np.ndarray) -> np.ndarray:
     for more in symbols[1:]:
         base = int(more.max(initial=0)) + 1
         if (int(found.max(initial=0)) + 1) * base >= 1 << 63:
-            found = np.unique(found, return_inverse=True)[1]
+            found, _ = _ranks(found)
         found = found * base + more
     return found
 
 
+def _ranks(values: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each value's place among the different values from 0 on, and how many there are."""
+    if values.max(initial=0) <= 4 * len(values):
+        there = np.zeros(int(values.max(initial=0)) + 1, np.int64)
+        there[values] = 1
+        places = np.cumsum(there)
+        return places[values] - 1, int(places[-1])
+    order = np.argsort(values)
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.cumsum(np.concatenate([[0], values[order][1:] != values[order][:-1]]))
+    return ranks, int(ranks[order[-1]]) + 1
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes of ``text`` (numbers from 1 on), sorted by their first ``depth`` symbols at least."""
     n = len(text)
     padded, rank = np.concatenate([text, np.zeros(5, np.int64)]), np.zeros(n + 5, np.int64)
     first, second, rest = np.arange(1, n + 1, 3), np.arange(2, n + 2, 3), np.arange(0, n, 3)
     sampled = np.concatenate([first, second])
-    kinds, names = np.unique(_packed(padded[sampled], padded[sampled + 1], padded[sampled + 2]), return_inverse=True)
-    if depth <= 3 or len(kinds) == len(names):
-        order = np.argsort(names, kind="stable")
+    names, kinds = _ranks(_packed(padded[sampled], padded[sampled + 1], padded[sampled + 2]))
+    if depth <= 3 or kinds == len(names):
+        order = np.argsort(names)
     else:
         joined = np.concatenate([names[: len(first)] + 1, [0], names[len(first) :] + 1])
         order = suffix_order(joined, -(-depth // 3))
@@ -86,10 +100,12 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     one = _packed(padded[at], rank[at + 1])
     at = np.concatenate([rest, second])
     two = _packed(padded[at], padded[at + 1], rank[at + 2])
-    before = np.searchsorted(np.sort(one[len(rest) :]), one[: len(rest)]) + np.searchsorted(np.sort(two[len(rest) :]), two[: len(rest)])
-    by_rest = np.argsort(one[: len(rest)], kind="stable")
-    place = np.concatenate([2 * np.arange(len(order)) + 1, 2 * before[by_rest]])
-    merged = np.concatenate([sampled[order], rest[by_rest]])[np.argsort(place, kind="stable")]
+    by_rest = np.argsort(one[: len(rest)])
+    before = np.searchsorted(np.sort(one[len(rest) :]), one[by_rest]) + np.searchsorted(np.sort(two[len(rest) :]), two[by_rest])
+    place = np.maximum.accumulate(before) + np.arange(len(rest))
+    merged, free = np.empty(len(order) + len(rest), np.int64), np.ones(len(order) + len(rest), bool)
+    merged[place], free[place] = rest[by_rest], False
+    merged[free] = sampled[order]
     return merged[merged < n]
 
 
@@ -104,7 +120,7 @@ def first_holders(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.n
     ``docs`` has the smallest document of each text.  Places whose bytes run over their text's end get the largest number.
     """
     ends = np.repeat(np.cumsum(sizes), sizes)
-    order = suffix_order(data.astype(np.int64) + 1, LENGTH)
+    order = suffix_order(_ranks(data)[0] + 1, LENGTH)
     order = order[order + LENGTH <= ends[order]]
     words, equal = _words(data), np.ones(max(0, len(order) - 1), bool)
     for i in (*range(0, LENGTH - 7, 8), LENGTH - 8):
@@ -171,13 +187,14 @@ def _elsewhere(records: np.ndarray, buckets: int) -> np.ndarray:
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that brings equal keys together, and where each group starts, end included."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     new = np.flatnonzero(keys[order][1:] != keys[order][:-1]) + 1
     return order, np.concatenate([[0], new, [len(keys)]]) if len(keys) else np.zeros(1, np.int64)
 
 
 def _by_bucket(records: np.ndarray, to: np.ndarray, texts: list[bytes] | None = None) -> Iterator[pa.RecordBatch]:
-    order, cuts = _groups(to)
+    order = np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
+    cuts = np.searchsorted(to[order], np.append(np.unique(to), to.max(initial=0) + 1))
     packed = [_pack(records[order[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     columns = {"to": pa.array(to[order[cuts[:-1]]], pa.int32()), "records": pa.array(packed, pa.binary())}
     if texts is not None:
@@ -203,27 +220,31 @@ def _buckets(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[
         yield [row[1:] for row in group]
 
 
+def _stretches(docs: pa.RecordBatch, buckets: int) -> np.ndarray:
+    """All stretches of a batch of (doc, tie, text)."""
+    hashes, text, start, count = _anchors(*_flat(docs.column("text")))
+    found = np.zeros(len(text), _STRETCH)
+    found["anchor"], found["bucket"] = hashes >> np.uint64(24) & np.uint64(0xFFFFFFFF), (hashes & np.uint64(0xFFFFFF)) % np.uint64(buckets)
+    found["doc"], found["tie"] = docs.column("doc").to_numpy()[text], docs.column("tie").to_numpy()[text]
+    found["start"], found["count"] = start, count
+    return found
+
+
 def anchored(docs: DataFrame, buckets: int) -> DataFrame:
     """Every stretch of (doc, tie, text), sent without its text to the bucket of its anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                data, offsets = _flat(part.column("text"))
-                hashes, text, start, count = _anchors(data, offsets)
-                found = np.zeros(len(text), _STRETCH)
-                found["anchor"], found["bucket"] = hashes >> np.uint64(24) & np.uint64(0xFFFFFFFF), (hashes & np.uint64(0xFFFFFF)) % np.uint64(buckets)
-                found["doc"], found["tie"] = part.column("doc").to_numpy()[text], part.column("tie").to_numpy()[text]
-                found["start"], found["count"] = start, count
-                order, cuts = _groups(hashes)
-                if not len(order):
-                    continue
-                docs_here = found["doc"][order]
-                shared = np.minimum.reduceat(docs_here, cuts[:-1]) < np.maximum.reduceat(docs_here, cuts[:-1])
-                found["known"][order] = np.repeat(shared, np.diff(cuts))
-                asks = ~found["known"]
-                asks[order[cuts[:-1]]] = True
-                yield from _by_bucket(found, np.where(asks, found["bucket"], _elsewhere(found, buckets)))
+            found = np.concatenate([np.zeros(0, _STRETCH), *(_stretches(part, buckets) for part in slices(batch, "text", CACHED_BYTES))])
+            if not len(found):
+                continue
+            order, cuts = _groups(found["anchor"])
+            docs_here = found["doc"][order]
+            shared = np.minimum.reduceat(docs_here, cuts[:-1]) < np.maximum.reduceat(docs_here, cuts[:-1])
+            found["known"][order] = np.repeat(shared, np.diff(cuts))
+            asks = ~found["known"]
+            asks[order[cuts[:-1]]] = True
+            yield from _by_bucket(found, np.where(asks, found["bucket"], _elsewhere(found, buckets)))
 
     return map_batches(docs.select("doc", "tie", "text"), run, "to int, records binary")
 
