@@ -277,14 +277,20 @@ def with_text(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 lists = part.column("found").to_pylist()
-                each = [np.frombuffer(b"".join(found), _STRETCH) for found in lists]
+                each = [np.sort(np.frombuffer(b"".join(found), _STRETCH), order="start") for found in lists]
                 texts = [t[s : s + n + LENGTH - 1] for t, e in zip(text_bytes(part.column("text")), each, strict=True) for s, n in zip(e["start"].tolist(), e["count"].tolist(), strict=True)]
-                records = np.concatenate(each).copy()
+                records, rows = np.concatenate(each), np.repeat(np.arange(len(each)), [len(e) for e in each])
                 codes = pa.array(texts, pa.large_binary()).dictionary_encode().indices.to_numpy()
                 least = np.full(len(codes), _LAST)
                 np.minimum.at(least, codes, records["doc"])
                 records["known"] = records["doc"] > least[codes]
-                texts = [b"" if known else t for t, known in zip(texts, records["known"].tolist(), strict=True)]
+                # Neighbouring stretches that are settled need no more than one record.
+                settled, after = records["known"], records["start"] + records["count"]
+                joins = settled[1:] & settled[:-1] & (rows[1:] == rows[:-1]) & (records["start"][1:] == after[:-1])
+                firsts = np.flatnonzero(np.concatenate([[True], ~joins]))
+                counts, records = np.add.reduceat(records["count"], firsts), records[firsts]
+                records["count"] = counts
+                texts = [b"" if known else texts[i] for i, known in zip(firsts.tolist(), records["known"].tolist(), strict=True)]
                 yield from _by_bucket(records, np.where(records["known"], _elsewhere(records, buckets), records["bucket"]), texts)
 
     found = shared.groupBy("doc", "tie").agg(F.collect_list("found").alias("found"))
@@ -370,10 +376,10 @@ def _kept(text: bytes, found: list[bytes] | None) -> tuple[int, int, bytes]:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """(doc_id, text, n_removed, n_spans): what is left of each document's bytes, and how much went."""
     ids = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"))
-    # Rows that share an id are told apart by their text; otherwise the hash would only cost space.
-    shared_ids = not ids.groupBy("doc").count().filter("count > 1").isEmpty()
+    # Rows that share an id are told apart by their text.  Where none do, zeros take less space.
+    shared_ids = int(not ids.groupBy("doc").count().filter("count > 1").isEmpty())
     text = F.coalesce("text", F.lit(""))
-    tie = F.pmod(F.xxhash64(text), F.lit((1 << 31) - 1)).cast("int") if shared_ids else F.lit(0)
+    tie = F.pmod(F.xxhash64(text), F.lit((1 << 31) - 1)).cast("int") * shared_ids
     docs = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"), tie.alias("tie"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = -(-size // BUCKET_BYTES) or 1
