@@ -379,7 +379,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     # Rows that share an id are told apart by their text.  Where none do, zeros take less space.
     shared_ids = int(not ids.groupBy("doc").count().filter("count > 1").isEmpty())
     text = F.coalesce("text", F.lit(""))
-    tie = F.pmod(F.xxhash64(text), F.lit((1 << 31) - 1)).cast("int") * shared_ids
+    tie = F.hash(text) * shared_ids
     docs = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"), tie.alias("tie"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = -(-size // BUCKET_BYTES) or 1
