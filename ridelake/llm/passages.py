@@ -37,7 +37,7 @@ from ridelake.llm.texts import map_batches, slices, text_bytes
 from ridelake.session import table_path
 
 LENGTH = 50
-GRAM = 24
+GRAM = 16
 BUCKET_BYTES = 16 << 20  # text of the table for each bucket of anchors
 CACHED_BYTES = 1 << 18  # text hashed at a time
 SORTED_BYTES = 1 << 17  # text whose suffixes are sorted at a time; one anchor's text stays together
@@ -49,6 +49,7 @@ _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B
 # A stretch: ``count`` strings of LENGTH bytes that start one after the other and share an
 # anchor.  ``known`` says that the slice which sent it has found out what was asked.
 _STRETCH = np.dtype([("anchor", "<u4"), ("bucket", "<i4"), ("doc", "<i8"), ("tie", "<i4"), ("start", "<i4"), ("count", "<i4"), ("known", "?")])
+_PLACE = np.dtype([("anchor", "<u4"), ("bucket", "<i4"), ("start", "<i4"), ("count", "<i4")])
 _CUT = np.dtype([("start", "<i4"), ("end", "<i4")])
 
 
@@ -210,7 +211,7 @@ def _by_document(found: np.ndarray, records: np.ndarray) -> Iterator[pa.RecordBa
     firsts = np.flatnonzero(np.concatenate([np.ones(min(1, len(doc)), bool), (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1])]))
     offsets = pa.py_buffer((np.append(firsts, len(doc)) * found.dtype.itemsize).astype(np.int32))
     lists = pa.Array.from_buffers(pa.binary(), len(firsts), [None, offsets, pa.py_buffer(found[order].tobytes())])
-    yield pa.RecordBatch.from_arrays([pa.array(doc[firsts]), pa.array(tie[firsts]), lists], names=["doc", "tie", "found"])
+    yield pa.RecordBatch.from_arrays([pa.array(doc[firsts]), pa.array(tie[firsts].astype(np.int64)), lists], names=["doc", "tie", "found"])
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[tuple]]:
@@ -260,10 +261,13 @@ def shared_stretches(sent: DataFrame) -> DataFrame:
             shared = np.minimum.reduceat(docs, cuts[:-1]) < np.maximum.reduceat(docs, cuts[:-1])
             shared |= np.logical_or.reduceat(records["known"][order], cuts[:-1])
             records = records[order[np.repeat(shared, np.diff(cuts))]]
-            yield from _by_document(records, records)
+            places = np.zeros(len(records), _PLACE)
+            for field in _PLACE.names:
+                places[field] = records[field]
+            yield from _by_document(places, records)
 
     dealt = sent.repartition("to").sortWithinPartitions("to")
-    return map_batches(dealt, run, "doc long, tie int, found binary")
+    return map_batches(dealt, run, "doc long, tie long, found binary")
 
 
 def with_text(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
@@ -277,9 +281,13 @@ def with_text(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 lists = part.column("found").to_pylist()
-                each = [np.sort(np.frombuffer(b"".join(found), _STRETCH), order="start") for found in lists]
+                each = [np.sort(np.frombuffer(b"".join(found), _PLACE), order="start") for found in lists]
                 texts = [t[s : s + n + LENGTH - 1] for t, e in zip(text_bytes(part.column("text")), each, strict=True) for s, n in zip(e["start"].tolist(), e["count"].tolist(), strict=True)]
-                records, rows = np.concatenate(each), np.repeat(np.arange(len(each)), [len(e) for e in each])
+                places, rows = np.concatenate(each), np.repeat(np.arange(len(each)), [len(e) for e in each])
+                records = np.zeros(len(places), _STRETCH)
+                for field in _PLACE.names:
+                    records[field] = places[field]
+                records["doc"], records["tie"] = part.column("doc").to_numpy()[rows], part.column("tie").to_numpy()[rows]
                 codes = pa.array(texts, pa.large_binary()).dictionary_encode().indices.to_numpy()
                 least = np.full(len(codes), _LAST)
                 np.minimum.at(least, codes, records["doc"])
@@ -350,7 +358,7 @@ def repeated_ranges(sent: DataFrame) -> DataFrame:
                 at = to
 
     dealt = sent.repartition("to").sortWithinPartitions("to")
-    return map_batches(dealt, run, "doc long, tie int, found binary")
+    return map_batches(dealt, run, "doc long, tie long, found binary")
 
 
 # Documents
@@ -379,7 +387,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     # Rows that share an id are told apart by their text.  Where none do, zeros take less space.
     shared_ids = int(not ids.groupBy("doc").count().filter("count > 1").isEmpty())
     text = F.coalesce("text", F.lit(""))
-    tie = F.hash(text) * shared_ids
+    tie = F.crc32(text).bitwiseAND(F.lit(((1 << 31) - 1) * shared_ids))
     docs = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"), tie.alias("tie"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = -(-size // BUCKET_BYTES) or 1
