@@ -39,6 +39,7 @@ from ridelake.session import table_path
 LENGTH = 50
 GRAM = 16
 BUCKET_BYTES = 16 << 20  # text of the table for each bucket of anchors
+LEAST_BUCKETS = 64  # so that smaller tables keep many cores busy, too
 CACHED_BYTES = 1 << 18  # text hashed at a time
 SORTED_BYTES = 1 << 17  # text whose suffixes are sorted at a time; one anchor's text stays together
 
@@ -390,7 +391,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     tie = F.crc32(text).bitwiseAND(F.lit(((1 << 31) - 1) * shared_ids))
     docs = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"), tie.alias("tie"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = -(-size // BUCKET_BYTES) or 1
+    buckets = max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
     shared = shared_stretches(anchored(docs, buckets))
     ranges = repeated_ranges(with_text(docs, shared, buckets))
     cuts = ranges.groupBy("doc", "tie").agg(F.collect_list("found").alias("found"))

@@ -35,7 +35,7 @@ def _found(df):
     return sorted((str(r[0]), *r[1:]) for r in found.collect())
 
 
-@pytest.mark.parametrize("sizes", [{}, {"BUCKET_BYTES": 3000, "SORTED_BYTES": 500}])
+@pytest.mark.parametrize("sizes", [{}, {"LEAST_BUCKETS": 1, "SORTED_BYTES": 500}])
 def test_equals_a_table_of_all_strings(spark, monkeypatch, sizes):
     for name, value in sizes.items():
         monkeypatch.setattr(passages, name, value)
