@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from ridelake.tables import FeedSpec
 
 # A wall-clock time of day, hours 00-23.
-HH_MM_SS = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+HH_MM_SS = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 REASON_NULL_KEY = "null_key"
 REASON_BAD_TIME = "bad_time"
 REASON_TOO_LONG = "too_long"
+REJECT_REASONS = (REASON_NULL_KEY, REASON_BAD_TIME, REASON_TOO_LONG)
 
 
 def _any(conds: list[Column]) -> Column:

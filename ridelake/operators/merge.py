@@ -53,6 +53,20 @@ def merge_newest(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -
     return first_per_key(both, keys, order).drop("_new")
 
 
+def merge_first_file(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Upsert in which, per key, the row from the smallest file path stays among rows of one run.
+
+    A row of another run always gives way, and of one file's rows the incoming one stays.
+    So a run gives the same table however its files are split into upserts.
+    """
+    both = current.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
+    # There are two rows per key at most; those of one run differ in ``_new`` alone or in their path.
+    run = F.max(F.when(F.col("_new") == 1, F.col("_run"))).over(Window.partitionBy(*keys))
+    ours = F.coalesce(F.col("_new") == 1, F.lit(False)) | F.coalesce(F.col("_run") == run, F.lit(False))
+    order = [F.col("_ours").desc(), F.col("_path").asc_nulls_last(), F.col("_new").desc()]
+    return first_per_key(both.withColumn("_ours", ours), keys, order).drop("_new", "_ours")
+
+
 def merge_supplied(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert where ``incoming`` supplies only some columns.
 
@@ -78,5 +92,5 @@ def merge_supplied(current: DataFrame, incoming: DataFrame, keys: Sequence[str])
 
 
 def first_file_wins(df: DataFrame, keys: Sequence[str], file_col: str, value_col: str) -> DataFrame:
-    """Per key, the value from the smallest ``file_col``; values of other files are not added."""
-    return df.groupBy(*keys).agg(F.min_by(value_col, file_col).alias(value_col))
+    """Per key, the value from the smallest ``file_col`` and, as ``_path``, that file; values of other files are not added."""
+    return df.groupBy(*keys).agg(F.min_by(value_col, file_col).alias(value_col), F.min(file_col).alias("_path"))

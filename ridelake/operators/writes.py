@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.merge import first_per_key, merge_newest, merge_rows
+from ridelake.operators.merge import first_per_key, merge_rows, merge_supplied
 from ridelake.session import run_dir
-from ridelake.tables import ORIGIN, TableSpec
+from ridelake.tables import TableSpec
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -56,8 +57,8 @@ def with_partition(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def stored_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The columns as stored: the table's own, the row's origin (null where ``df`` has none), the partition."""
-    origin = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in ORIGIN]
-    return with_partition(df.select(*spec.columns, *(origin if spec.tracked else [])), spec)
+    origin = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in spec.origin]
+    return with_partition(df.select(*spec.columns, *origin), spec)
 
 
 def _writer(df: DataFrame, spec: TableSpec):
@@ -73,6 +74,35 @@ def replace_table(df: DataFrame, path: str, spec: TableSpec) -> None:
     _writer(stored_rows(df, spec), spec).mode("overwrite").parquet(path)
 
 
+def stored_days(spark: SparkSession, path: str, spec: TableSpec) -> list[dt.date]:
+    """The partition days or months that the table at ``path`` holds rows for, from its folders alone.
+
+    No data is read: a folder counts once the footer of one of its files tells of a row.
+    """
+    if not path_exists(spark, path):
+        return []
+    folder, fs = _hadoop(spark, path)
+    parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def has_rows(part) -> bool:
+        for file in fs.listStatus(part.getPath()):
+            if file.isFile() and file.getPath().getName()[0] not in "._":
+                reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(file.getPath(), conf))
+                rows = reader.getRecordCount()
+                reader.close()
+                if rows:
+                    return True
+        return False
+
+    found, prefix = [], f"{spec.partition_col}="
+    for part in fs.listStatus(folder):
+        value = part.getPath().getName().removeprefix(prefix)
+        if part.getPath().getName().startswith(prefix) and value != "__HIVE_DEFAULT_PARTITION__" and has_rows(part):
+            found.append(dt.date.fromisoformat(value))
+    return sorted(found)
+
+
 def create_if_missing(spark: SparkSession, path: str, spec: TableSpec) -> None:
     """Creates an empty table with the declared schema when none exists."""
     if not path_exists(spark, path):
@@ -109,6 +139,12 @@ def finish_merges(spark: SparkSession, path: str, spec: TableSpec) -> None:
             _replace_from(spark, merge, path, spec)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this run made."""
+    hpath, fs = _hadoop(spark, path)
+    fs.delete(hpath, True)
+
+
 def _mark(spark: SparkSession, path: str) -> None:
     hpath, fs = _hadoop(spark, path)
     fs.create(hpath, True).close()
@@ -124,32 +160,49 @@ def upsert(
     incoming: DataFrame,
     path: str,
     spec: TableSpec,
-    newest: bool = False,
+    merge: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = merge_rows,
 ) -> list:
     """Upserts ``incoming`` (one row per key, every column supplied) into the table at ``path``.
 
-    Returns the partition values rewritten.  With ``newest`` an incoming row
-    replaces a stored one only if its origin is not older.  ``incoming`` is
-    computed once.  One upsert at a time may run on a table.
+    Returns the partition values rewritten.  ``merge`` says which of a stored
+    and an incoming row with one key stays; by default the incoming one does.
+    ``incoming`` is computed once.  One upsert at a time may run on a table.
     """
+    return _upsert(spark, stored_rows(incoming, spec), path, spec, merge)
+
+
+def upsert_supplied(spark: SparkSession, incoming: DataFrame, path: str, spec: TableSpec) -> list:
+    """Upserts rows (one per key) that supply the key and only some of the other columns.
+
+    Supplied columns overwrite, even with null.  Columns that ``incoming``
+    lacks keep their stored value, and are null in rows with a new key.
+    Returns the partition values rewritten.
+    """
+    given = [c for c in spec.columns if c in incoming.columns]
+    return _upsert(spark, with_partition(incoming.select(*given), spec), path, spec, merge_supplied)
+
+
+def _upsert(spark: SparkSession, incoming: DataFrame, path: str, spec: TableSpec, merge: Callable) -> list:
     finish_merges(spark, path, spec)
-    fresh = f"{run_dir(spark, spec.name)}/incoming"
-    stored_rows(incoming, spec).write.parquet(fresh)
-    inc = spark.read.schema(spec.stored_schema).parquet(fresh)
+    fresh = run_dir(spark, spec.name)
+    incoming.write.parquet(fresh)
+    inc = spark.read.schema(incoming.schema).parquet(fresh)
     # A list bounded by the calendar; as a literal filter it prunes folders at file listing.
     parts = [r[0] for r in inc.select(spec.partition_col).distinct().collect()]
     create_if_missing(spark, path, spec)
     if not parts:
+        _remove(spark, fresh)
         return []
     current = spark.read.schema(spec.stored_schema).parquet(path).filter(F.col(spec.partition_col).isin(parts))
     keys = list(spec.keys) + ([spec.partition_col] if spec.derived_partition else [])
-    merged = (merge_newest if newest else merge_rows)(current, inc.select(*current.columns), keys)
-    merge = f"{_merges_dir(path)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(f"{merge}/rows")
-    _mark(spark, f"{merge}/ready")
-    _replace_from(spark, merge, path, spec)
-    rows, fs = _hadoop(spark, f"{merge}/rows")
-    fs.delete(rows, True)
+    merged = merge(current, inc, keys).select(*current.columns)
+    made_here = not path_exists(spark, _merges_dir(path))
+    store = f"{_merges_dir(path)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(f"{store}/rows")
+    _mark(spark, f"{store}/ready")
+    _replace_from(spark, store, path, spec)
+    for done in (_merges_dir(path) if made_here else store, fresh):
+        _remove(spark, done)
     return parts
 
 

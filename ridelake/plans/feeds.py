@@ -11,17 +11,18 @@ reaches the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.calendar import date_spine, newest_first
-from ridelake.operators.conform import conform_feed, distinct_positions
+from ridelake.operators.conform import REJECT_REASONS, conform_feed, distinct_positions
 from ridelake.operators.merge import earliest_request_wins
-from ridelake.operators.writes import path_exists, read_target, replace_table, upsert
+from ridelake.operators.writes import path_exists, read_target, replace_table, stored_days, upsert
 from ridelake.session import run_dir, table_path
 from ridelake.sources.landed import read_feed, read_stored
 from ridelake.tables import ARRIVAL_FEED, BOARDING_FEED, FEEDS, RUNTIME_FEED, FeedSpec
@@ -85,12 +86,17 @@ def pending_days(
     return spine.join(F.broadcast(loaded_days(table, spec, start, end)), "day", "left_anti")
 
 
-def pending_day_list(
-    spark: SparkSession, table: DataFrame, spec: FeedSpec, start: dt.date, end: dt.date, force: bool = False
+def days_to_request(
+    spark: SparkSession, target_path: str, spec: FeedSpec, start: dt.date, end: dt.date, force: bool = False
 ) -> list[dt.date]:
-    """The pending days, newest first, as the driver-side request list."""
-    rows = pending_days(spark, table, spec, start, end, force).orderBy(F.col("day").desc()).collect()
-    return [r["day"] for r in rows]
+    """The pending days of a stored table, newest first.
+
+    The table is partitioned by the day of its key, so its folders tell which
+    days are loaded and no row is read.
+    """
+    loaded = set() if force else set(stored_days(spark, target_path, spec.target))
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    return [d for d in reversed(days) if d not in loaded]
 
 
 # ---------------------------------------------------------------- offered and chosen rows
@@ -134,11 +140,24 @@ def quarantine(spark: SparkSession, offered: DataFrame, spec: FeedSpec, path: st
 
 @dataclass
 class BackfillRun:
-    """What one backfill did: days requested, rows offered (staged), partitions rewritten."""
+    """What one backfill did: days requested, rows offered (staged), partitions rewritten.
+
+    ``rejects`` counts the offered rows per failed check, copies from repeated
+    landings included; it is observed while the rows are staged.
+    """
 
     pending: list[dt.date]
     offered: DataFrame
     partitions: list
+    rejects: dict[str, int]
+
+
+def staged_with_rejects(offered: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Stores offered rows at ``path`` and counts the rejected ones per reason in the same pass."""
+    seen = Observation()
+    counts = [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
+    offered.observe(seen, *counts).write.mode("overwrite").parquet(path)
+    return offered.sparkSession.read.schema(offered.schema).parquet(path), seen.get
 
 
 def run_backfill(
@@ -160,15 +179,15 @@ def run_backfill(
     when a row came late.  A repeated run changes nothing; a run stopped
     midway is completed by rerunning with ``force``.
     """
-    current = read_target(spark, target_path, spec.target)
-    pending = pending_day_list(spark, current, spec, start, end, force)
-    offered = offered_rows(spark, feed_path, spec, pending)
-    offered.write.mode("overwrite").parquet(f"{staging}/offered")
-    staged = spark.read.parquet(f"{staging}/offered")
-    if quarantine_path:
+    pending = days_to_request(spark, target_path, spec, start, end, force)
+    if not pending:
+        nothing = offered_rows(spark, feed_path, spec, []).filter("false")
+        return BackfillRun(pending=[], offered=nothing, partitions=[], rejects=dict.fromkeys(REJECT_REASONS, 0))
+    staged, rejects = staged_with_rejects(offered_rows(spark, feed_path, spec, pending), f"{staging}/offered")
+    if quarantine_path and any(rejects.values()):
         quarantine(spark, staged, spec, quarantine_path)
     parts = upsert(spark, chosen_rows(staged, spec), target_path, spec.target)
-    return BackfillRun(pending=pending, offered=staged, partitions=parts)
+    return BackfillRun(pending=pending, offered=staged, partitions=parts, rejects=rejects)
 
 
 def seed_target(spark: SparkSession, stored_path: str, target_path: str, spec: FeedSpec) -> None:
@@ -499,11 +518,12 @@ def backfill_all(
 ) -> tuple[DataFrame, dict[str, Exception]]:
     """Runs the three unforced backfills; one failing leaves the others loaded.
 
-    Returns the per-feed, per-day report (a failed feed's days read
-    ``failed``) and the failures by feed.
+    Returns the per-feed, per-day report and the failures by feed.  Days that
+    a failed feed still owes read ``failed``.
     """
     reports, failures = [], {}
     for name, spec in FEEDS.items():
+        before = days_to_request(spark, target_paths[name], spec, start, end)
         try:
             run = run_backfill(
                 spark,
@@ -520,12 +540,9 @@ def backfill_all(
         except Exception as err:  # a failed feed is reported, the others still load
             failures[name] = err
             zero = F.lit(0).cast("bigint")
-            reports.append(
-                date_spine(spark, start, end).select(
-                    F.lit(name).alias("feed"), "day", F.lit("failed").alias("action"),
-                    zero.alias("offered_rows"), zero.alias("rejected_rows"),
-                )
-            )
+            action = F.when(F.col("day").isin(before), "failed").otherwise("already_loaded")
+            days = date_spine(spark, start, end).select(F.lit(name).alias("feed"), "day", action.alias("action"))
+            reports.append(days.withColumns({"offered_rows": zero, "rejected_rows": zero}))
     return reduce(DataFrame.unionByName, reports), failures
 
 
@@ -537,10 +554,19 @@ def feed_backfill_all(spark: SparkSession, data_dir: str) -> DataFrame:
         targets[name] = f"{run}/{spec.target.name}"
         seed_target(spark, table_path(data_dir, spec.stored_table), targets[name], spec)
     feeds = {name: table_path(data_dir, spec.feed_table) for name, spec in FEEDS.items()}
-    report, _ = backfill_all(spark, feeds, targets, QUARTER_START, QUARTER_END, f"{run}/staging", f"{run}/quarantine")
+    report, failures = backfill_all(spark, feeds, targets, QUARTER_START, QUARTER_END, f"{run}/staging", f"{run}/quarantine")
+    store_failures(spark, failures, f"{run}/failures")
     return report
 
 
+def store_failures(spark: SparkSession, failures: dict[str, Exception], path: str) -> None:
+    """Appends what stopped each failed feed (``feed``, ``error``, ``failed_at``) to the table at ``path``, and logs it."""
+    for feed, err in failures.items():
+        logging.getLogger(__name__).error("backfill of %s failed", feed, exc_info=err)
+    rows = spark.createDataFrame([(feed, f"{type(err).__name__}: {err}") for feed, err in failures.items()], "feed string, error string")
+    rows.withColumn("failed_at", F.localtimestamp()).write.mode("append").parquet(path)
+
+
 
 def arrival_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival keys that two or more different stops share among valid extract rows.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 QUARTER = ("2024-01-01", "2024-03-31")
 
-_TIME = "'^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$'"
+_TIME = "'^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z'"
 
 # Per feed: the conformed projection, the key, the reject reason, the day of a
 # stored row and the partition day of a conformed row.

@@ -52,12 +52,13 @@ def ignored_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def load_deliveries(
-    spark: SparkSession, deliveries: DataFrame, sheet_rows: DataFrame, targets: dict[str, str], staging: str
+    spark: SparkSession, deliveries: DataFrame, sheet_rows: DataFrame, targets: dict[str, str], staging: str, run: str
 ) -> None:
     """Runs each delivery through the load its folder names and records the loaded ones in the ledger.
 
     Several deliveries of one path load one after another as they arrived, so
-    the last one's rows stay and its ledger entry is the latest.
+    the last one's rows stay and its ledger entry is the latest.  Calls that
+    name the same ``run`` give the same connector table as a single call.
 
     ``targets`` names the tables: ``connector``, ``monthly``, ``roster`` and
     ``ledger``.  A monthly grid without date headers loads nothing and gets
@@ -67,20 +68,21 @@ def load_deliveries(
     arrival = Window.partitionBy("path").orderBy("delivered_at", "delivery_id")
     numbered = deliveries.withColumn("_turn", F.row_number().over(arrival))
     for turn in range(1, (numbered.agg(F.max("_turn")).first()[0] or 0) + 1):
-        _load_once(spark, numbered.filter(F.col("_turn") == turn).drop("_turn"), sheet_rows, targets, f"{staging}/{turn}")
+        _load_once(spark, numbered.filter(F.col("_turn") == turn).drop("_turn"), sheet_rows, targets, f"{staging}/{turn}", run)
 
 
 def _load_once(
-    spark: SparkSession, deliveries: DataFrame, sheet_rows: DataFrame, targets: dict[str, str], staging: str
+    spark: SparkSession, deliveries: DataFrame, sheet_rows: DataFrame, targets: dict[str, str], staging: str, run: str
 ) -> None:
-    """Loads deliveries of different paths."""
-    conn = deliveries.filter(F.col("path").startswith(CONNECTOR_FOLDER))
-    connector.load_connector(spark, conn, sheet_rows, targets["connector"], f"{staging}/connector")
-    grids = deliveries.filter(F.col("path").startswith(MONTHLY_FOLDER))
-    no_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
-    monthly.load_monthly(spark, grids, no_ledger, sheet_rows, targets["monthly"], targets["ledger"], f"{staging}/monthly")
-    rosters = deliveries.filter(F.col("path").startswith(ROSTER_FOLDER))
-    roster.load_roster(spark, rosters, sheet_rows, targets["roster"], f"{staging}/roster")
+    """Loads deliveries of different paths; folders without one are passed over."""
+    conn, grids, rosters = (deliveries.filter(F.col("path").startswith(f)) for f in (CONNECTOR_FOLDER, MONTHLY_FOLDER, ROSTER_FOLDER))
+    if not conn.isEmpty():
+        connector.load_connector(spark, conn, sheet_rows, targets["connector"], f"{staging}/connector", run)
+    if not grids.isEmpty():
+        no_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+        monthly.load_monthly(spark, grids, no_ledger, sheet_rows, targets["monthly"], targets["ledger"], f"{staging}/monthly")
+    if not rosters.isEmpty():
+        roster.load_roster(spark, rosters, sheet_rows, targets["roster"], f"{staging}/roster")
     loaded = connector.connector_files(conn).select("path").unionByName(roster.roster_files(rosters).select("path"))
     entries = deliveries.join(loaded, "path", "left_semi").select(
         "path",
@@ -124,7 +126,7 @@ def ingest_pending(
     )
     pending.write.mode("overwrite").parquet(f"{staging}/pending")
     taken = spark.read.parquet(f"{staging}/pending")
-    load_deliveries(spark, taken, sheet_rows, targets, f"{staging}/loads")
+    load_deliveries(spark, taken, sheet_rows, targets, f"{staging}/loads", run=staging)
     return taken.select("path", "delivery_id", "content_sha256")
 
 

@@ -78,7 +78,6 @@ def grid_parts(sheet_rows: DataFrame, files: DataFrame) -> GridParts:
     def header_day(p: Column) -> Column:
         return F.to_date(F.get(F.col("header"), p)["ts"])
 
-    sheets = sheets.withColumn("has_date_header", F.exists("kept", lambda p: header_day(p).isNotNull()))
     sheets = sheets.withColumn(
         "dates",
         F.filter(
@@ -86,6 +85,8 @@ def grid_parts(sheet_rows: DataFrame, files: DataFrame) -> GridParts:
             lambda x: x["day"].isNotNull(),
         ),
     )
+    # The first two kept positions become the labels, so a date over them heads no counts.
+    sheets = sheets.withColumn("has_date_header", F.size("dates") > 0)
 
     bound = body.join(sheets.select(*SHEET, "kept", "dates"), SHEET, "inner")
     route_cell = F.get(F.col("cells"), F.get(F.col("kept"), 0))

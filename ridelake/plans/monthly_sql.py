@@ -49,7 +49,7 @@ kp as (
   from poss where body_cells >= 4
 ),
 hasdate as (
-  select kp.delivery_id, kp.sheet_idx, bool_or(h.header[kp.pos + 1].ts is not null) as has_date
+  select kp.delivery_id, kp.sheet_idx, bool_or(kp.ord >= 3 and h.header[kp.pos + 1].ts is not null) as has_date
   from kp join hdr h using (delivery_id, sheet_idx) group by all
 ),
 sheetstat as (

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.conform import HH_MM_SS
 from ridelake.session import table_path
 from ridelake.sources.landed import read_stored
 from ridelake.tables import ARRIVALS, BOARDINGS, OPERATORS, RUNTIMES
 
-_CLOCK = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 _DAY = 86_400
 
 
@@ -33,7 +33,7 @@ def operator_punctuality(roster: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _seconds(clock: str):
     parts = F.split(clock, ":")
-    return F.when(F.col(clock).rlike(_CLOCK), parts[0].cast("int") * 3600 + parts[1].cast("int") * 60 + parts[2].cast("int"))
+    return F.when(F.col(clock).rlike(HH_MM_SS), parts[0].cast("int") * 3600 + parts[1].cast("int") * 60 + parts[2].cast("int"))
 
 
 def waiting_times(arrivals: DataFrame) -> DataFrame:

@@ -1,25 +1,18 @@
 """Watch the inbox as a stream and load each delivered workbook once.
 
-Deliveries are read as a file stream.  Per path, a stateful step keeps the
-content hash of the path's most recent load (seeded from the ledger's latest
-entry) and lets a delivery through only when its hash differs: an unchanged
-resend is dropped, a corrected file loads again.  Each micro-batch runs the
-passing deliveries through the load their folder names and records them in
-the ledger.  The state lives in the checkpoint, so a restarted stream never
-loads a delivery twice; the loads themselves are idempotent upserts or
-key-checked appends, so a replayed batch has no double effect either.
+Deliveries are read as a file stream.  Each micro-batch compares every delivery
+with the one before it of the same path: in the batch, else in the decisions of
+earlier batches, else in the ledger as it stood at the start.  An unchanged
+resend is dropped, a corrected file loads again.  The passing deliveries run
+through the load their folder names and are recorded in the ledger.  Decisions
+are stored per batch, so a restarted stream decides a replayed batch as before;
+the loads are upserts or key-checked appends, so it has no double effect either.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ridelake.functions.names import is_workbook
 from ridelake.operators.writes import path_exists
@@ -27,64 +20,50 @@ from ridelake.plans.inbox import load_deliveries, load_targets, not_recorded
 from ridelake.session import run_dir
 from ridelake.sources.inbox import DELIVERIES_SCHEMA, inbox_tables, latest_loads, read_ledger
 
-# Python workers run the per-path step without this package installed: the
-# module's functions travel to them by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DECISION_SCHEMA = "path string, delivery_id bigint, content_sha256 string, delivered_at timestamp_ntz"
-STATE_SCHEMA = "last_sha256 string"
-
-
-def _loading_deliveries(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per path: the deliveries of this batch whose hash differs from the last loaded one."""
-    (path,) = key
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["delivered_at", "delivery_id"])
-    if state.exists:
-        (last,) = state.get
-    else:
-        seeded = rows["loaded_sha256"].dropna()
-        last = seeded.iloc[0] if len(seeded) else None
-    out = []
-    for r in rows.itertuples(index=False):
-        if last is None or r.content_sha256 != last:
-            out.append((path, r.delivery_id, r.content_sha256, r.delivered_at))
-            last = r.content_sha256
-    state.update((last,))
-    yield pd.DataFrame(out, columns=["path", "delivery_id", "content_sha256", "delivered_at"])
-
-
-def loading_stream(spark: SparkSession, inbox_dir: str, ledger: DataFrame, file_glob: str | None = None) -> DataFrame:
-    """The stream of deliveries to load: workbooks only, each path's unchanged resends dropped."""
-    reader = spark.readStream.schema(DELIVERIES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    deliveries = reader.parquet(inbox_dir).filter(is_workbook(F.col("path")))
-    # Stream-static join: the ledger's latest hash per path seeds each path's state.
-    seeded = deliveries.join(latest_loads(ledger), "path", "left")
-    return seeded.groupBy("path").applyInPandasWithState(
-        _loading_deliveries, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
 
-def load_batch(spark: SparkSession, sheet_rows: DataFrame, targets: dict[str, str], work: str):
-    """The micro-batch function: record the decisions, run the folder loads, extend the ledger."""
+def loading_deliveries(batch: DataFrame, decided: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Workbooks of ``batch`` whose content differs from the last load of their path.
+
+    ``decided`` holds what earlier batches let through.  The last load always
+    has the content of the delivery just before, loaded or not, so a look at
+    that one is enough.
+    """
+    at = F.struct("delivered_at", "delivery_id")
+    earlier = decided.groupBy("path").agg(F.max_by("content_sha256", at).alias("_earlier"), F.lit(True).alias("_seen"))
+    before = latest_loads(ledger).join(earlier, "path", "full_outer")
+    before = before.select("path", F.when(F.col("_seen"), F.col("_earlier")).otherwise(F.col("loaded_sha256")).alias("_before"))
+    order = Window.partitionBy("path").orderBy("delivered_at", "delivery_id")
+    rows = batch.filter(is_workbook(F.col("path"))).join(before, "path", "left")
+    last = F.when(F.row_number().over(order) == 1, F.col("_before")).otherwise(F.lag("content_sha256").over(order))
+    rows = rows.withColumn("_last", last)
+    changed = F.col("_last").isNull() | ~F.col("content_sha256").eqNullSafe(F.col("_last"))
+    return rows.filter(changed).select("path", "delivery_id", "content_sha256", "delivered_at")
+
+
+def load_batch(spark: SparkSession, ledger: DataFrame, sheet_rows: DataFrame, targets: dict[str, str], work: str):
+    """The micro-batch function: decide, record the decisions, run the folder loads, extend the ledger."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # Loads run in the outer session, which keeps adaptive execution on.
-        session = spark
-        decided = f"{work}/loads/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(decided)
-        loading = session.read.parquet(decided)
+        arrived, decisions = f"{work}/arrived/{batch_id}", f"{work}/loads"
+        batch.write.mode("overwrite").parquet(arrived)
+        # The rest runs in the outer session, which keeps adaptive execution on.
+        deliveries = spark.read.schema(DELIVERIES_SCHEMA).parquet(arrived)
+        decided = spark.createDataFrame([], DECISION_SCHEMA)
+        if path_exists(spark, decisions):
+            known = spark.read.schema(f"{DECISION_SCHEMA}, batch bigint").parquet(decisions)
+            decided = known.filter(F.col("batch") < batch_id).drop("batch")
+        loading_deliveries(deliveries, decided, ledger).write.mode("overwrite").parquet(f"{decisions}/batch={batch_id}")
+        loading = spark.read.schema(DECISION_SCHEMA).parquet(f"{decisions}/batch={batch_id}")
         if loading.isEmpty():
             return
         deliveries = loading.select(
             "delivery_id", "path", "delivered_at", F.lit(None).cast("bigint").alias("size_bytes"), "content_sha256"
         )
-        if path_exists(session, targets["ledger"]):
-            deliveries = not_recorded(deliveries, read_ledger(session, targets["ledger"]))
-        load_deliveries(session, deliveries, sheet_rows, targets, f"{work}/batches/{batch_id}")
+        if path_exists(spark, targets["ledger"]):
+            deliveries = not_recorded(deliveries, read_ledger(spark, targets["ledger"]))
+        load_deliveries(spark, deliveries, sheet_rows, targets, f"{work}/batches/{batch_id}", run=work)
 
     return run
 
@@ -101,11 +80,15 @@ def run_inbox_stream(
     """Processes the deliveries that have arrived and stops; rerun with the same ``work`` to resume.
 
     ``targets`` names the tables: ``connector``, ``monthly``, ``roster`` and
-    ``ledger`` (appended with one entry per loaded delivery).
+    ``ledger`` (appended with one entry per loaded delivery).  ``ledger`` itself
+    has the loads made before the stream first started.
     """
-    stream = loading_stream(spark, inbox_dir, ledger, file_glob)
+    reader = spark.readStream.schema(DELIVERIES_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     query = (
-        stream.writeStream.foreachBatch(load_batch(spark, sheet_rows, targets, work))
+        reader.parquet(inbox_dir)
+        .writeStream.foreachBatch(load_batch(spark, ledger, sheet_rows, targets, work))
         .option("checkpointLocation", f"{work}/checkpoint")
         .outputMode("append")
         .trigger(availableNow=True)

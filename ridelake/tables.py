@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Request day and position of the extract row that a stored row was loaded from; null when unknown.
-ORIGIN = [T.StructField("_request_date", T.DateType()), T.StructField("_load_seq", T.LongType())]
+# Where a stored row came from; null when unknown.  Feed rows keep the request day and
+# position of their extract row, connector rows the workbook and the run that loaded it.
+EXTRACT_ORIGIN = (T.StructField("_request_date", T.DateType()), T.StructField("_load_seq", T.LongType()))
+WORKBOOK_ORIGIN = (T.StructField("_path", T.StringType()), T.StructField("_run", T.StringType()))
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,8 @@ class TableSpec:
     partition_col: str
     partition_expr: Callable[[], Column]
     lengths: dict[str, int] = field(default_factory=dict)
-    # Whether rows are stored with the extract position they came from (``ORIGIN``).
-    tracked: bool = False
+    # Columns stored beside the table's own that tell where a row came from.
+    origin: tuple[T.StructField, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -49,7 +51,7 @@ class TableSpec:
     @property
     def stored_schema(self) -> T.StructType:
         """Schema of the files on disk, partition column included."""
-        fields = self.schema.fields + (ORIGIN if self.tracked else [])
+        fields = self.schema.fields + list(self.origin)
         if self.derived_partition:
             fields = fields + [T.StructField(self.partition_col, T.DateType())]
         return T.StructType(fields)
@@ -84,6 +86,7 @@ HC_RIDERSHIP = TableSpec(
     keys=("route_id", "date"),
     partition_col="month",
     partition_expr=lambda: F.trunc("date", "month"),
+    origin=WORKBOOK_ORIGIN,
 )
 
 BLOCK_RIDERSHIP = TableSpec(
@@ -106,7 +109,7 @@ ARRIVALS = TableSpec(
     partition_col="date",
     partition_expr=lambda: F.col("date"),
     lengths={"route": 50, "block_id": 100, "on_time_status": 10, "vehicle": 20},
-    tracked=True,
+    origin=EXTRACT_ORIGIN,
 )
 
 RUNTIMES = TableSpec(
@@ -116,7 +119,7 @@ RUNTIMES = TableSpec(
     partition_col="start_day",
     partition_expr=lambda: F.to_date("starttime"),
     lengths={"busid": 10},
-    tracked=True,
+    origin=EXTRACT_ORIGIN,
 )
 
 BOARDINGS = TableSpec(
@@ -129,7 +132,7 @@ BOARDINGS = TableSpec(
     partition_col="event_day",
     partition_expr=lambda: F.to_date("datetime"),
     lengths={"vehicle": 15, "route": 20, "stop": 70},
-    tracked=True,
+    origin=EXTRACT_ORIGIN,
 )
 
 OPERATORS = TableSpec(

@@ -1,6 +1,7 @@
 """Worked cases for gap detection and keyed upserts, on small tables built here."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -134,28 +135,26 @@ def test_gap_check_refuses_a_text_column(spark):
         loaded_dates(spark.createDataFrame([("2022-03-01",)], "d string"), "d")
 
 
-def test_fetched_extracts_carry_request_day_and_position(spark):
+def test_a_report_is_asked_for_the_filtered_days_only(spark, scratch):
     import pandas as pd
 
-    from ridelake.sources.landed import fetch_extracts
+    from ridelake.sources.landed import report_source
 
     def fetch(day):
-        return pd.DataFrame(
-            {
-                "route": ["Orange", "Green"],
-                "vehicle": ["CC1", "CC2"],
-                "start_time": [T(day.year, day.month, day.day, 8)] * 2,
-                "end_time": [None, None],
-            }
-        )
-
-    rows = fetch_extracts(spark, [D(2022, 3, 1), D(2022, 3, 2)], fetch, RUNTIME_FEED).collect()
-    assert sorted((r.request_date, r.load_seq, r.vehicle) for r in rows) == [
-        (D(2022, 3, 1), 0, "CC1"),
-        (D(2022, 3, 1), 1, "CC2"),
-        (D(2022, 3, 2), 0, "CC1"),
-        (D(2022, 3, 2), 1, "CC2"),
-    ]
+        open(f"{scratch}/{day}", "x").close()  # fails if a day is asked for twice
+        return pd.DataFrame({"route": ["Orange", "Green"], "vehicle": ["CC1", "CC2"], "start_time": [T(day.year, day.month, day.day, 8)] * 2, "end_time": [None, None]})
+
+    days = [D(2022, 3, d) for d in range(1, 8)]
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        spark.dataSource.register(report_source(RUNTIME_FEED, days, fetch))
+        report = spark.read.format("runtimes_report").load()
+        rows = report.filter((F.col("request_date") >= D(2022, 3, 6)) & (F.col("vehicle") == "CC2")).collect()
+        assert report.filter(F.col("request_date") > D(2023, 1, 1)).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+    assert sorted((r.request_date, r.load_seq, r.vehicle) for r in rows) == [(D(2022, 3, 6), 1, "CC2"), (D(2022, 3, 7), 1, "CC2")]
+    assert sorted(os.listdir(scratch)) == ["2022-03-06", "2022-03-07"]
 
 
 def test_append_unique_fails_on_a_repeated_key_and_skips_in_skip_mode(spark, scratch):
@@ -217,3 +216,54 @@ def test_one_failing_feed_leaves_the_others_loaded(spark, sf_small, scratch):
     assert ("runtimes", "failed") in actions
     assert read_target(spark, targets["arrivals"], FEEDS["arrivals"].target).count() > 0
     assert read_target(spark, targets["boardings"], FEEDS["boardings"].target).count() > 0
+
+
+def test_a_time_followed_by_a_line_end_is_rejected(spark):
+    from ridelake.operators.conform import conform_feed
+    from ridelake.tables import ARRIVAL_FEED
+
+    visit = lambda at: (D(2024, 3, 1), 1, D(2024, 3, 1), "Orange", "A", "O_1", at, None, None, None, "CC1", None)
+    rows = conform_feed(spark.createDataFrame([visit("08:00:00"), visit("08:00:00\n")], ARRIVAL_FEED.schema), ARRIVAL_FEED)
+    assert [r.reason for r in rows.orderBy(F.length("scheduled_arrival_time")).collect()] == [None, "bad_time"]
+
+
+def _landed_runs(spark, path, *rows):
+    spark.createDataFrame([(D(2024, 3, d), i, "Green", bus, T(2024, 3, d, 8), None) for i, (bus, d) in enumerate(rows)], RUNTIME_FEED.schema).write.parquet(path)
+
+
+def test_a_backfill_counts_its_rejects_and_asks_for_days_without_rows(spark, scratch):
+    from ridelake.operators.writes import stored_days
+    from ridelake.plans.feeds import run_backfill
+
+    feed, target = f"{scratch}/feed", f"{scratch}/runtimes"
+    _landed_runs(spark, feed, ("CC1", 1), (None, 1), ("a bus id that is far too long", 2), ("CC2", 3))
+    assert stored_days(spark, target, RUNTIMES) == []
+    load = lambda n, last: run_backfill(spark, feed, target, RUNTIME_FEED, D(2024, 3, 1), last, False, f"{scratch}/{n}")
+    first = load(1, D(2024, 3, 2))
+    assert first.rejects == {"null_key": 1, "bad_time": 0, "too_long": 1}
+    # A folder alone, or one whose files hold no row, does not make a day loaded.
+    os.makedirs(f"{target}/start_day=2024-03-03")
+    spark.createDataFrame([], RUNTIMES.schema).coalesce(1).write.parquet(f"{target}/start_day=2024-03-02")
+    assert stored_days(spark, target, RUNTIMES) == [D(2024, 3, 1)]
+    assert load(2, D(2024, 3, 3)).pending == [D(2024, 3, 3), D(2024, 3, 2)]
+    assert stored_days(spark, target, RUNTIMES) == [D(2024, 3, 1), D(2024, 3, 3)]
+    again = load(3, D(2024, 3, 1))
+    assert (again.pending, again.partitions, set(again.rejects.values())) == ([], [], {0})
+
+
+def test_a_failed_feed_owes_its_pending_days_and_keeps_its_error(spark, scratch):
+    from ridelake.plans import feeds
+    from ridelake.tables import FEEDS
+
+    targets = {name: f"{scratch}/{name}" for name in FEEDS}
+    _landed_runs(spark, f"{scratch}/runs", ("CC1", 1))
+    feeds.run_backfill(spark, f"{scratch}/runs", targets["runtimes"], RUNTIME_FEED, D(2024, 3, 1), D(2024, 3, 1), False, f"{scratch}/s")
+    for name, spec in FEEDS.items():
+        if name != "runtimes":
+            spark.createDataFrame([], spec.schema).write.parquet(f"{scratch}/{name}-feed")
+    paths = {name: f"{scratch}/{name}-feed" for name in FEEDS}  # the runtimes extract is missing
+    report, failures = feeds.backfill_all(spark, paths, targets, D(2024, 3, 1), D(2024, 3, 2), f"{scratch}/staging", f"{scratch}/quarantine")
+    actions = {(r.feed, r.day.day): r.action for r in report.collect()}
+    assert actions == {("runtimes", 1): "already_loaded", ("runtimes", 2): "failed"} | {(f, d): "no_extract" for f in ("arrivals", "boardings") for d in (1, 2)}
+    feeds.store_failures(spark, failures, f"{scratch}/failures")
+    assert [(r.feed, "PATH_NOT_FOUND" in r.error) for r in spark.read.parquet(f"{scratch}/failures").collect()] == [("runtimes", True)]

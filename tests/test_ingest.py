@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from ridelake.operators.writes import read_target
-from ridelake.plans.inbox import ingest_pending, pending_workbooks
+from ridelake.plans.inbox import ingest_pending, load_deliveries, pending_workbooks
 from ridelake.sources.inbox import read_ledger
 from ridelake.tables import BLOCK_RIDERSHIP, HC_RIDERSHIP, OPERATORS
 from tests.builders import at, deliveries, ledger, sheet_rows
@@ -54,3 +56,19 @@ def test_ingest_loads_new_and_changed_files_once(spark, scratch):
     again = ingest_pending(spark, dels, read_ledger(spark, led_path), rows, targets, f"{scratch}/run2")
     assert [r.delivery_id for r in again.collect()] == [4]
     assert read_target(spark, targets["roster"], OPERATORS).count() == 1
+
+
+@pytest.mark.parametrize("splits", [[[1, 2, 3]], [[1], [2], [3]], [[2, 3], [1]], [[3], [2], [1]]])
+def test_the_first_file_wins_however_a_run_is_split(spark, scratch, splits):
+    first, second = "inbox/connector/HC1 01.2024.xlsx", "inbox/connector/HC1 02.2024.xlsx"
+    log = lambda *riders: [["Date", "Boardings"], *([D(2024, 1, 30 + i), n] for i, n in enumerate(riders))]
+    rows = sheet_rows(spark, [(1, first, 0, "W", log(5)), (2, second, 0, "W", log(9, 4)), (3, second, 0, "W", log(9, 6))])
+    arrived = {1: (1, first, at(3, 2, 2024), "a"), 2: (2, second, at(4, 2, 2024), "b"), 3: (3, second, at(5, 2, 2024), "c")}
+    targets = {name: f"{scratch}/{name}" for name in ("connector", "monthly", "roster", "ledger")}
+    for i, ids in enumerate(splits):
+        load_deliveries(spark, deliveries(spark, [arrived[d] for d in ids]), rows, targets, f"{scratch}/s{i}", run="one")
+    found = {r.date.day: r.riders for r in read_target(spark, targets["connector"], HC_RIDERSHIP).collect()}
+    assert found == {30: 5, 31: 4 if splits[0] == [3] else 6}
+    # A later run replaces what an earlier one stored, from whatever file.
+    load_deliveries(spark, deliveries(spark, [arrived[3]]), rows, targets, f"{scratch}/later", run="two")
+    assert {r.riders for r in read_target(spark, targets["connector"], HC_RIDERSHIP).collect()} == {9, 6}

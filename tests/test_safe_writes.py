@@ -1,6 +1,7 @@
 """An upsert that was stopped while replacing partitions loses no stored row; repeats add nothing."""
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -55,3 +56,20 @@ def test_each_position_is_quarantined_once(spark, scratch):
     for _ in range(2):
         quarantine(spark, offered, RUNTIME_FEED, f"{scratch}/quarantine")
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+
+
+def test_upserts_leave_no_folder_behind(spark, scratch):
+    path = f"{scratch}/runtimes"
+    for day in (1, 2, 1):
+        writes.upsert(spark, _runs(spark, ("CC1", day, 9)), path, RUNTIMES)
+    assert os.listdir(scratch) == ["runtimes"]
+
+
+def test_supplied_columns_overwrite_and_others_stay(spark, scratch):
+    path = f"{scratch}/runtimes"
+    writes.upsert(spark, _runs(spark, ("CC1", 1, 9), ("CC2", 1, 9), ("CC3", 2, 9)), path, RUNTIMES)
+    rows = [("CC1", T(2024, 3, 1, 8), None), ("CC4", T(2024, 3, 1, 8), T(2024, 3, 1, 10))]
+    given = spark.createDataFrame(rows, "busid string, starttime timestamp_ntz, endtime timestamp_ntz")
+    assert writes.upsert_supplied(spark, given, path, RUNTIMES) == [D(2024, 3, 1)]
+    found = {r.busid: (r.route, r.endtime and r.endtime.hour) for r in writes.read_target(spark, path, RUNTIMES).collect()}
+    assert found == {"CC1": ("Green", None), "CC2": ("Green", 9), "CC3": ("Green", 9), "CC4": (None, 10)}
