@@ -100,9 +100,14 @@ def grid_parts(sheet_rows: DataFrame, files: DataFrame) -> GridParts:
     return GridParts(sheets=sheets, body=bound.drop("_route", "_block"), positions=positions)
 
 
+def without_date_header(sheets: DataFrame) -> DataFrame:
+    """Files (``delivery_id``) of which some sheet heads no count with a date."""
+    return sheets.filter(~F.col("has_date_header")).select("delivery_id").distinct()
+
+
 def file_status(files: DataFrame, ledger: DataFrame, sheets: DataFrame) -> DataFrame:
     """Per file: ``unchanged`` since its last load, ``no_date_header`` (some sheet lacks one), or ``loaded``."""
-    lacking = sheets.groupBy("delivery_id").agg(F.bool_or(~F.col("has_date_header")).alias("_lacking"))
+    lacking = without_date_header(sheets).withColumn("_lacking", F.lit(True))
     status = unchanged_since_load(files, ledger).join(lacking, "delivery_id", "left")
     value = (
         F.when(F.col("unchanged"), F.lit(STATUS_UNCHANGED))
@@ -115,8 +120,12 @@ def file_status(files: DataFrame, ledger: DataFrame, sheets: DataFrame) -> DataF
 def kept_rows(parts: GridParts, status: DataFrame) -> DataFrame:
     """Body rows of files to load, without rows whose block is blank or ``Total`` after fill-down."""
     loading = status.filter(F.col("status") == STATUS_LOADED).select("delivery_id")
-    body = parts.body.join(loading, "delivery_id", "left_semi")
-    return body.filter(F.col("Block").isNotNull() & (F.col("Block") != "Total"))
+    return labelled_rows(parts).join(loading, "delivery_id", "left_semi")
+
+
+def labelled_rows(parts: GridParts) -> DataFrame:
+    """Body rows without those whose block is blank or ``Total`` after fill-down."""
+    return parts.body.filter(F.col("Block").isNotNull() & (F.col("Block") != "Total"))
 
 
 def _dated_cell(d: Column) -> Column:

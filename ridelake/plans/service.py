@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.conform import HH_MM_SS
@@ -31,14 +31,15 @@ def operator_punctuality(roster: DataFrame, arrivals: DataFrame) -> DataFrame:
     return found.select("Operator", "visits", "timed", "on_time", share.alias("on_time_share"), "shared_visits")
 
 
-def _seconds(clock: str):
+def clock_seconds(clock: str) -> Column:
+    """Seconds since midnight of an ``HH:mm:ss`` text column; null for anything else."""
     parts = F.split(clock, ":")
     return F.when(F.col(clock).rlike(HH_MM_SS), parts[0].cast("int") * 3600 + parts[1].cast("int") * 60 + parts[2].cast("int"))
 
 
 def waiting_times(arrivals: DataFrame) -> DataFrame:
     """Mean seconds a rider who comes at any time waits, by the scheduled and by the actual gaps between buses."""
-    rows = arrivals.filter(F.col("stop").isNotNull()).select("date", F.upper(F.trim("route")).alias("route"), "stop", _seconds("scheduled_arrival_time").alias("due"), _seconds("actual_arrival_time").alias("came"))
+    rows = arrivals.filter(F.col("stop").isNotNull()).select("date", F.upper(F.trim("route")).alias("route"), "stop", clock_seconds("scheduled_arrival_time").alias("due"), clock_seconds("actual_arrival_time").alias("came"))
     late = F.when(F.col("due") - F.col("came") > _DAY // 2, _DAY).when(F.col("came") - F.col("due") > _DAY // 2, -_DAY).otherwise(0)
     times = F.explode(F.array(F.struct(F.lit(False).alias("actual"), F.col("due").alias("at")), F.struct(F.lit(True).alias("actual"), (F.col("came") + late).alias("at"))))
     group = ["date", "route", "stop"]

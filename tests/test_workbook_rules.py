@@ -111,7 +111,8 @@ def test_monthly_grid_rules(spark):
 def test_monthly_file_without_date_header_loads_nothing_and_unchanged_is_skipped(spark):
     good = "inbox/monthly/good.xlsx"
     bad = "inbox/monthly/bad.xlsx"
-    texty = [row if i != 7 else [None, None, "3/1/2022", "3/2/2022", "3/3/2022", "Total"] for i, row in enumerate(_grid_sheet())]
+    # A date over the route labels heads no counts.
+    texty = [row if i != 7 else [D(2022, 3, 1), None, "3/1/2022", "3/2/2022", "3/3/2022", "Total"] for i, row in enumerate(_grid_sheet())]
     rows = sheet_rows(spark, [(1, good, 0, "Wk 1", _grid_sheet()), (2, bad, 0, "Wk 1", _grid_sheet()), (2, bad, 1, "Wk 2", texty)])
     dels = deliveries(spark, [(1, good, at(1, 4), "g"), (2, bad, at(1, 4), "b")])
     led = ledger(spark, [(good, "g", at(2, 4))])
