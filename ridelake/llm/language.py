@@ -15,17 +15,17 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from ridelake.llm.texts import fold, sample_rows, text_bytes, with_text_columns
+from ridelake.llm.texts import fold, text_bytes, with_text_columns
 from ridelake.session import table_path
 
 STRETCH = 64
 STATE = 8
 SIDE_BY_SIDE = 2048  # stretches that run through the network together
-SAMPLE_TEXTS = 3000  # most texts used for training, one stretch of each
+SAMPLE_TEXTS = 750  # most texts of one language used for training, one stretch of each
 UNKNOWN = "und"
 
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
@@ -169,11 +169,13 @@ def train(texts: list[bytes], langs: list[str], steps: int = 240, batch: int = 2
 
 
 def fit(examples: DataFrame) -> LanguageModel:
-    """Trains on a bounded sample of rows (doc_id, text, lang): one stretch out of each of ``SAMPLE_TEXTS`` texts."""
+    """Trains on a bounded sample of rows (doc_id, text, lang): one stretch out of each of ``SAMPLE_TEXTS`` texts per language."""
     known = examples.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     place = F.pmod(F.xxhash64("doc_id", "lang"), F.greatest(F.length("text") - STRETCH, F.lit(1))).cast("int") + 1
     piece = known.select("doc_id", "lang", F.col("text").substr(place, F.lit(STRETCH)).alias("text"))
-    sample = sample_rows(piece, "doc_id", SAMPLE_TEXTS).toPandas().sort_values(["doc_id", "text"])
+    # As a rank below 1,000 it is applied before the shuffle, too, so a common language sends few rows.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text"))
+    sample = piece.withColumn("_rank", rank).filter(F.col("_rank") <= SAMPLE_TEXTS).toPandas().sort_values(["doc_id", "text"])
     return train([t.encode() for t in sample["text"]], list(sample["lang"]))
 
 

@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from ridelake.llm.texts import map_batches, sample_rows, slices, text_bytes, with_text_columns
+from ridelake.llm.texts import map_batches, sample_rows, slices, text_bytes, whole_rows, within_bytes
 from ridelake.session import table_path
 
 SAMPLE_LABELLED, SAMPLE_UNLABELLED = 4000, 4000  # most documents used for training
-SAMPLE_CHARS = 20_000  # longest text used for training
+SAMPLE_LEAST = 300  # labelled documents of each kind among them, where there are as many
+SAMPLE_BYTES = 16 << 20  # text of good, of junk and of other documents used for training, shorter texts first
 SURE = 0.95  # probability from which a view labels a document for the other one
 KEEP_FROM = 0.5
 META_SLOTS = 64
@@ -164,14 +165,18 @@ def co_train(text: np.ndarray, meta: np.ndarray, label: np.ndarray, rounds: int
 def fit(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Trains on a bounded sample of labelled and of other documents; only their ids are broadcast."""
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    # The same documents come first in each sample, so a rare kind is only topped up.
     chosen = sample_rows(known, "doc_id", SAMPLE_LABELLED)
+    for kind in (0, 1):
+        chosen = chosen.union(sample_rows(known.filter(F.col("quality") == kind), "doc_id", SAMPLE_LEAST))
+    chosen = chosen.distinct()
     columns = ["doc_id", "text", "source", "lang", "n_chars"]
-    short = documents.select(*columns).filter(F.length("text") <= SAMPLE_CHARS)
-    taught = short.join(F.broadcast(chosen), "doc_id")
+    texts = documents.select(*columns).filter(F.col("text").isNotNull())
+    taught = texts.join(F.broadcast(chosen), "doc_id")
     others = sample_rows(documents.select("doc_id").distinct(), "doc_id", SAMPLE_UNLABELLED)
     others = others.join(F.broadcast(chosen), "doc_id", "left_anti")
-    pool = short.join(F.broadcast(others), "doc_id").withColumn("quality", F.lit(-1))
-    sample = taught.unionByName(pool).toPandas().sort_values(["doc_id", "text"])
+    pool = texts.join(F.broadcast(others), "doc_id").withColumn("quality", F.lit(-1))
+    sample = within_bytes(taught.unionByName(pool), SAMPLE_BYTES, "quality").toPandas().sort_values(["doc_id", "text"])
     if not len(sample):
         return QualityModel()
     text = text_features([t.encode() for t in sample["text"]])
@@ -203,9 +208,13 @@ def with_quality(documents: DataFrame, model: QualityModel, source: Column, lang
     return map_batches(rows, run, schema)
 
 
+def scored_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id``, ``score`` and ``keep`` of every row; other columns may have any name."""
+    scored = with_quality(whole_rows(documents, "text"), model, F.col("row.source"), F.col("row.lang"), F.col("row.n_chars"))
+    return scored.select("row.doc_id", "score", (F.col("score") >= KEEP_FROM).alias("keep"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether to keep it."""
     documents = spark.read.parquet(table_path(data_dir, "documents"))
-    model = fit(documents, spark.read.parquet(table_path(data_dir, "labels")))
-    scored = with_quality(documents, model, F.col("source"), F.col("lang"), F.col("n_chars"))
-    return scored.select("doc_id", "score", (F.col("score") >= KEEP_FROM).alias("keep"))
+    return scored_documents(documents, fit(documents, spark.read.parquet(table_path(data_dir, "labels"))))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -84,6 +84,16 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds
 
 
+def within_bytes(df: DataFrame, most: int, *groups: str) -> DataFrame:
+    """Per group, the shortest texts that hold ``most`` bytes together, and one text at least.
+
+    For samples of a bounded number of rows: each group is sorted in one task.
+    """
+    order = Window.partitionBy(*groups).orderBy(F.octet_length("text"), "text")
+    rows = df.withColumns({"_upto": F.sum(F.octet_length("text")).over(order.rowsBetween(Window.unboundedPreceding, 0)), "_nth": F.row_number().over(order)})
+    return rows.filter((F.col("_upto") <= most) | (F.col("_nth") == 1)).drop("_upto", "_nth")
+
+
 def sample_rows(df: DataFrame, key: str, most: int) -> DataFrame:
     """At most ``most`` rows, the same ones on every run: those whose key hashes lowest.
 

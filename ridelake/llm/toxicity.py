@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from ridelake.llm.texts import fold, sample_rows, text_bytes, with_text_columns
+from ridelake.llm.texts import fold, sample_rows, text_bytes, with_text_columns, within_bytes
 from ridelake.session import table_path
 
 PASSAGE = 48  # byte positions averaged together
@@ -30,7 +30,7 @@ GRAMS = (3, 4, 5, 6)
 BUCKET_BITS = 18
 SIZE = 8  # embedding width
 SAMPLE_TOXIC, SAMPLE_CLEAN = 1500, 2500  # most labelled texts used for training
-SAMPLE_CHARS = 10_000  # longest text used for training
+SAMPLE_BYTES = 8 << 20  # text of one label used for training, shorter texts first
 TOXIC_FROM = 0.7
 
 _LETTERS = np.full(256, 32, dtype=np.uint8)
@@ -187,8 +187,9 @@ def _calibrated(model: ToxicityModel, worst: np.ndarray, toxic: np.ndarray) -> T
 def labelled_texts(documents: DataFrame, labels: DataFrame, toxic: int, most: int) -> DataFrame:
     """Texts of at most ``most`` labelled documents; the few chosen ids are broadcast, so no text is shuffled."""
     ids = sample_rows(labels.filter(F.col("toxic") == toxic).select("doc_id").distinct(), "doc_id", most)
-    texts = documents.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS)
-    return texts.join(F.broadcast(ids), "doc_id").select("text", F.lit(toxic).alias("toxic"))
+    texts = documents.select("doc_id", "text").filter(F.col("text").isNotNull())
+    chosen = texts.join(F.broadcast(ids), "doc_id").select("text", F.lit(toxic).alias("toxic"))
+    return within_bytes(chosen, SAMPLE_BYTES, "toxic")
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
