@@ -35,6 +35,33 @@ def column_types(url: str) -> dict[str, str]:
     return _SQL_TYPES | ({"timestamp_ntz": "DATETIME2"} if url.startswith("jdbc:sqlserver:") else {})
 
 
+def create_statement(target: str, spec: TableSpec, url: str) -> str:
+    """Creates ``target`` with the table's key and its declared text lengths."""
+    types = column_types(url)
+    kinds = {f.name: f"VARCHAR({spec.lengths[f.name]})" if f.name in spec.lengths else types[f.dataType.simpleString()] for f in spec.schema.fields}
+    columns = ", ".join(f"{_quote(c)} {kind}" for c, kind in kinds.items())
+    return f"CREATE TABLE {target} ({columns}, PRIMARY KEY ({', '.join(map(_quote, spec.keys))}))"
+
+
+def table_exists(conn, target: str) -> bool:
+    """Whether the database has ``target``, a table name with or without its schema.
+
+    Databases store unquoted names in upper or lower case, or as written.
+    """
+    meta = conn.getMetaData()
+    mark = meta.getSearchStringEscape()
+    exactly = lambda name: name.replace("_", f"{mark}_").replace("%", f"{mark}%")
+    *above, name = target.split(".")
+    for spelled in (str, str.upper, str.lower):
+        schema = exactly(spelled(above[-1])) if above else None
+        found = meta.getTables(None, schema, exactly(spelled(name)), None)
+        exists = found.next()
+        found.close()
+        if exists:
+            return True
+    return False
+
+
 def merge_statement(target: str, staging: str, spec: TableSpec) -> str:
     """A standard SQL ``MERGE`` from ``staging`` into ``target`` on the table's key."""
     on = " AND ".join(f"t.{_quote(k)} = s.{_quote(k)}" for k in spec.keys)
@@ -72,17 +99,9 @@ def export_table(
         jprops.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
-        # Databases store unquoted names in upper or lower case.
-        exists = False
-        for name in {target, target.upper(), target.lower()}:
-            found = conn.getMetaData().getTables(None, None, name, None)
-            exists = exists or found.next()
-            found.close()
-        if not exists:
-            create = ", ".join(f"{_quote(c)} {column_types(url)[f.dataType.simpleString()]}" for c, f in zip(spec.columns, spec.schema.fields))
-            keys = ", ".join(_quote(k) for k in spec.keys)
+        if not table_exists(conn, target):
             ddl = conn.createStatement()
-            ddl.executeUpdate(f"CREATE TABLE {target} ({create}, PRIMARY KEY ({keys}))")
+            ddl.executeUpdate(create_statement(target, spec, url))
             ddl.close()
         stmt = conn.createStatement()
         stmt.executeUpdate(merge_statement(target, staging, spec))
