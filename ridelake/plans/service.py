@@ -59,14 +59,19 @@ def passenger_loads(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Stop events, riders and peak load of every vehicle run.
 
     An event belongs to the latest run its vehicle started, if that run still
-    lasts; a run without an end lasts until midnight.
+    lasts; a run without an end lasts until midnight.  Each month of a bus is
+    put in order by itself, starting with the latest run of the months before.
     """
     run = F.struct("starttime", "endtime")
     starts = runs.select(F.col("busid").alias("bus"), F.col("starttime").alias("at"), run.alias("run"), F.lit(None).cast("long").alias("on"), F.lit(None).cast("long").alias("off"))
     count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
     stops = events.select(F.col("vehicle").alias("bus"), F.col("datetime").alias("at"), F.lit(None).cast(starts.schema["run"].dataType).alias("run"), count("boardings").alias("on"), count("alightings").alias("off"))
-    order = Window.partitionBy("bus").orderBy("at", F.col("run").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    placed = starts.unionByName(stops).withColumn("run", F.last("run", ignorenulls=True).over(order)).filter(F.col("on").isNotNull())
+    both = starts.unionByName(stops).withColumn("month", F.trunc("at", "month"))
+    months = both.groupBy("bus", "month").agg(F.max("run").alias("run"))
+    earlier = Window.partitionBy("bus").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select("bus", "month", F.last("run", ignorenulls=True).over(earlier).alias("before"))
+    order = Window.partitionBy("bus", "month").orderBy("at", F.col("run").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.join(months, ["bus", "month"]).withColumn("run", F.coalesce(F.last("run", ignorenulls=True).over(order), "before")).filter(F.col("on").isNotNull())
     lasts = F.when(F.col("run.endtime").isNull(), F.to_date("at") == F.to_date("run.starttime")).otherwise(F.col("at") <= F.col("run.endtime"))
     instants = placed.filter(lasts).groupBy("bus", F.col("run.starttime").alias("starttime"), "at").agg(F.count("*").alias("n"), F.sum("on").alias("on"), F.sum("off").alias("off"))
     aboard = F.sum(F.col("on") - F.col("off")).over(Window.partitionBy("bus", "starttime").orderBy("at").rowsBetween(Window.unboundedPreceding, 0))

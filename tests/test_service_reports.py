@@ -37,6 +37,17 @@ def test_events_go_to_the_latest_lasting_run(spark):
     }
 
 
+def test_a_run_goes_on_in_the_next_month(spark):
+    runs = [("CC1", "Orange", T(2024, 1, 31, 23), T(2024, 2, 1, 1)), ("CC1", "Green", T(2024, 4, 30, 22), None), ("CC2", "Green", T(2024, 1, 31, 23), T(2024, 3, 1, 9))]
+    event = lambda bus, at, on, off: (bus, "Orange", "A", None, None, at, on, off)
+    events = [
+        event("CC1", T(2024, 1, 31, 23, 30), 4, 0), event("CC1", T(2024, 2, 1, 0, 30), 2, 1), event("CC1", T(2024, 2, 1, 1, 30), 9, 0),
+        event("CC1", T(2024, 5, 1, 0, 10), 9, 0), event("CC2", T(2024, 3, 1, 8), 6, 0),
+    ]
+    found = service.passenger_loads(spark.createDataFrame(runs, RUNTIMES.schema), spark.createDataFrame(events, BOARDINGS.schema))
+    assert {(r.busid, r.route, r.stop_events, r.boardings, r.peak_load) for r in found.collect()} == {("CC1", "Orange", 2, 6, 5), ("CC1", "Green", 0, 0, 0), ("CC2", "Green", 1, 6, 6)}
+
+
 def test_failures_name_the_run_that_made_up(spark):
     at = lambda s: T(2024, 3, 5, 1, 0, s)
     rows = [
