@@ -124,6 +124,12 @@ def partition_values(df: DataFrame, spec: TableSpec) -> list:
     return [r[0] for r in with_partition(df.select(*spec.columns), spec).select(spec.partition_col).distinct().collect()]
 
 
+def rows_beside(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored rows of the partitions that ``batch`` has rows for; no other folder is read."""
+    stored = read_target(spark, path, spec, with_partition=True)
+    return stored.filter(F.col(spec.partition_col).isin(partition_values(batch, spec)))
+
+
 def _merges_dir(path: str) -> str:
     return f"{path.rstrip('/')}_merges"
 
@@ -242,9 +248,7 @@ def append_unique(
     keys = list(spec.keys)
     batch.write.mode("overwrite").parquet(f"{staging}/batch")
     batch = spark.read.schema(batch.schema).parquet(f"{staging}/batch")
-    # Only the stored partitions that the batch's keys can be in are read.
-    current = read_target(spark, path, spec, with_partition=True)
-    current = current.filter(F.col(spec.partition_col).isin(partition_values(batch, spec)))
+    current = rows_beside(spark, path, batch, spec)
     if on_conflict == "error":
         conflicts = key_conflicts(batch, current, keys)
         if conflicts.limit(1).count() > 0:

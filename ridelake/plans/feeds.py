@@ -15,7 +15,7 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -459,16 +459,14 @@ def feed_null_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and column: real nulls and text stand-ins over distinct extract positions."""
 
     def build(df: DataFrame, spec: FeedSpec) -> DataFrame:
-        df = distinct_positions(df)
         columns = [f for f in spec.schema.fields if f.name not in ("request_date", "load_seq")]
-        aggs = [F.count(F.lit(1)).alias("positions")]
-        for i, f in enumerate(columns):
-            aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n{i}"))
-            if f.dataType.typeName() == "string":
-                aggs.append(F.count_if(F.col(f.name).isin(*TEXT_NULL_FORMS)).alias(f"t{i}"))
-            else:
-                aggs.append(F.lit(0).cast("bigint").alias(f"t{i}"))
-        wide = df.agg(*aggs)
+        # One bit per column, so that repeated positions are removed without shuffling the values.
+        bits = lambda tests: reduce(Column.bitwiseOR, [F.shiftleft(F.coalesce(t, F.lit(False)).cast("long"), i) for i, t in enumerate(tests)])
+        nulls = bits([F.col(f.name).isNull() for f in columns])
+        stand_ins = bits([F.col(f.name).isin(*TEXT_NULL_FORMS) if f.dataType.typeName() == "string" else F.lit(False) for f in columns])
+        flags = distinct_positions(df.select("request_date", "load_seq", nulls.alias("n"), stand_ins.alias("t")))
+        counts = [F.count_if(F.getbit(c, F.lit(i)) == 1).alias(f"{c}{i}") for i in range(len(columns)) for c in "nt"]
+        wide = flags.agg(F.count(F.lit(1)).alias("positions"), *counts)
         stack = ", ".join(f"'{f.name}', n{i}, t{i}" for i, f in enumerate(columns))
         return wide.selectExpr(
             "positions", f"stack({len(columns)}, {stack}) as (`column`, nulls, text_nulls)"

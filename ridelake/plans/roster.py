@@ -27,7 +27,7 @@ from ridelake.functions.roster import (
     time_of_day,
     vehicle_label,
 )
-from ridelake.operators.writes import append_unique, key_conflicts, read_target, replace_table
+from ridelake.operators.writes import append_unique, key_conflicts, replace_table, rows_beside
 from ridelake.session import run_dir, table_path
 from ridelake.sources.inbox import inbox_tables, latest_deliveries, rows_of
 from ridelake.sources.landed import read_stored
@@ -117,8 +117,7 @@ def load_roster(
     staged = spark.read.parquet(f"{staging}/parsed")
     rejects(staged).write.mode("overwrite").parquet(f"{staging}/rejects")
     batch = valid_rows(staged)
-    current = read_target(spark, target_path, OPERATORS)
-    append_conflicts(batch, current).write.mode("overwrite").parquet(f"{staging}/conflicts")
+    append_conflicts(batch, rows_beside(spark, target_path, batch, OPERATORS)).write.mode("overwrite").parquet(f"{staging}/conflicts")
     order = [F.col(c).asc() for c in POSITION]
     return append_unique(spark, batch, target_path, OPERATORS, order, f"{staging}/append", on_conflict)
 
@@ -143,7 +142,10 @@ def operator_roster_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_append_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that would break the roster table's key: repeated in the batch or already stored."""
     stored = read_stored(spark, table_path(data_dir, "stored_operators"), OPERATORS)
-    return append_conflicts(valid_rows(_parsed(spark, data_dir)), stored)
+    batch = valid_rows(_parsed(spark, data_dir))
+    # A list bounded by the calendar, which reaches the scan of the stored rows.
+    days = [r[0] for r in batch.select("Date").distinct().collect()]
+    return append_conflicts(batch, stored.filter(F.col("Date").isin(days)))
 
 
 def roster_field_parse(spark: SparkSession, data_dir: str) -> DataFrame:
