@@ -29,6 +29,7 @@ from ridelake.session import table_path
 SAMPLE_LABELLED, SAMPLE_UNLABELLED = 4000, 4000  # most documents used for training
 SAMPLE_LEAST = 300  # labelled documents of each kind among them, where there are as many
 SAMPLE_BYTES = 16 << 20  # text of good, of junk and of other documents used for training, shorter texts first
+TEXTS_AT_ONCE = 64
 SURE = 0.95  # probability from which a view labels a document for the other one
 KEEP_FROM = 0.5
 META_SLOTS = 64
@@ -176,18 +177,15 @@ def fit(documents: DataFrame, labels: DataFrame) -> QualityModel:
     others = sample_rows(documents.select("doc_id").distinct(), "doc_id", SAMPLE_UNLABELLED)
     others = others.join(F.broadcast(chosen), "doc_id", "left_anti")
     pool = texts.join(F.broadcast(others), "doc_id").withColumn("quality", F.lit(-1))
-    sample = within_bytes(taught.unionByName(pool), SAMPLE_BYTES, "quality").toPandas().sort_values(["doc_id", "text"])
+    sample = within_bytes(taught.unionByName(pool), SAMPLE_BYTES, "quality").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     if not len(sample):
         return QualityModel()
-    text = text_features([t.encode() for t in sample["text"]])
-    meta = meta_features(*(_plain(sample[c]) for c in ("source", "lang", "n_chars")))
+    # Few texts at a time: their features take far less memory than what computing them does.
+    text = np.concatenate([text_features(text_bytes(sample["text"].slice(i, TEXTS_AT_ONCE))) for i in range(0, len(sample), TEXTS_AT_ONCE)])
+    meta = meta_features(*(sample[c].to_pylist() for c in ("source", "lang", "n_chars")))
     return co_train(text, meta, sample["quality"].to_numpy())
 
 
-def _plain(column) -> list:
-    return [None if v is None or v != v else v for v in column]
-
-
 def with_quality(documents: DataFrame, model: QualityModel, source: Column, lang: Column, n_chars: Column) -> DataFrame:
     """Replaces the column ``text`` by ``score``; the other columns pass through."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
