@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.names import is_workbook
 from ridelake.operators.writes import path_exists
 from ridelake.plans.inbox import load_deliveries, load_targets, not_recorded
-from ridelake.session import run_dir
+from ridelake.session import run_dir, table_path
 from ridelake.sources.inbox import DELIVERIES_SCHEMA, inbox_tables, latest_loads, read_ledger
 
 DECISION_SCHEMA = "path string, delivery_id bigint, content_sha256 string, delivered_at timestamp_ntz"
@@ -103,6 +103,8 @@ def inbox_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     _, ledger, sheet_rows = inbox_tables(spark, data_dir)
     run = run_dir(spark, "inbox-stream")
     targets = load_targets(spark, data_dir, run)
-    run_inbox_stream(spark, data_dir, ledger, sheet_rows, targets, f"{run}/stream", file_glob="file_deliveries.parquet")
+    # A stream starts from a folder or a pattern; as a pattern, the table may be one file or a folder of files.
+    inbox = table_path(data_dir, "{file_deliveries}")
+    run_inbox_stream(spark, inbox, ledger, sheet_rows, targets, f"{run}/stream")
     decided = spark.read.schema(DECISION_SCHEMA).parquet(f"{run}/stream/loads")
     return decided.select("delivery_id", "path", "content_sha256")

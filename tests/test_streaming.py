@@ -1,10 +1,12 @@
-"""The streaming upsert resumes from its checkpoint and ignores a re-landed extract."""
+"""The streaming upsert resumes from its checkpoint and ignores a re-landed extract; the inbox stream reads tables of several files."""
 
 import datetime as dt
 
 from ridelake.operators.writes import read_target
 from ridelake.streaming.feeds import run_stream_upsert
-from ridelake.tables import RUNTIME_FEED
+from ridelake.streaming.inbox import inbox_stream_load
+from ridelake.tables import OPERATORS, RUNTIME_FEED
+from tests.builders import at, deliveries, ledger, sheet_rows
 
 D = dt.date
 T = dt.datetime
@@ -49,3 +51,14 @@ def test_extracts_may_land_in_any_order(spark, scratch):
         run_stream_upsert(spark, landing, RUNTIME_FEED, target, work)
     rows = {r.busid: r.endtime.hour for r in read_target(spark, target, RUNTIME_FEED.target).collect()}
     assert rows == {"CC1": 12, "CC9": 9}
+
+
+def test_the_inbox_stream_reads_a_folder_of_files(spark, scratch):
+    path = "inbox/connector/HC1 01.2024.xlsx"
+    arrived = [(1, path, at(3, 2, 2024), "first"), (2, path, at(4, 2, 2024), "first"), (3, path, at(5, 2, 2024), "corrected")]
+    spark.createDataFrame([], OPERATORS.schema).write.parquet(f"{scratch}/stored_operators.parquet")
+    ledger(spark, []).write.parquet(f"{scratch}/load_ledger.parquet")
+    log = [["Date", "Boardings"], [D(2024, 1, 2), 5]]
+    sheet_rows(spark, [(i, path, 0, "Week 1", log) for i in (1, 2, 3)]).write.parquet(f"{scratch}/sheet_rows.parquet")
+    deliveries(spark, arrived).repartition(3, "delivery_id").write.parquet(f"{scratch}/file_deliveries.parquet")
+    assert sorted(r.delivery_id for r in inbox_stream_load(spark, scratch).collect()) == [1, 3]
