@@ -19,6 +19,7 @@ import re
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,8 @@ class WordCache:
         ranks = {bytes([letters[c] for c in token]): i for token, i in vocabulary if token not in special}
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.words = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.led = np.zeros(max(ranks.values(), default=0) + 1, bool)
+        self.led[[i for token, i in ranks.items() if token[0] == 32]] = True
         self.first: dict[str, bytes | None] = {}
         self.later: dict[str, bytes | None] = {}
 
@@ -78,12 +81,25 @@ class WordCache:
     def _learn(self, cache: dict, words: set[str], lead: str) -> None:
         if len(cache) > CACHED:
             cache.clear()
-        new = list(words - cache.keys()) if cache else list(words)
-        plain = [w for w in new if w and not w[-1].isspace() and not (lead and w[0].isspace())]
-        cache.update(dict.fromkeys(new))
+        new = words.difference(cache)
+        plain = [w for w in new if w.strip() == w != ""] if lead else [w for w in new if w and not w[-1].isspace()]
+        if len(plain) < len(new):
+            cache.update(dict.fromkeys(new))
+        if lead and plain:
+            cache.update(zip(plain, self._led_by_spaces(plain), strict=True))
         encode, special = self.words.encode_ordinary, self.special.search
-        for w in plain:
-            cache[w] = self._encode([lead + w])[0] if special(w) else array("I", encode(lead + w)).tobytes()
+        if not lead or special(" ".join(plain)):
+            for w in plain:
+                if special(w):
+                    cache[w] = self._encode([lead + w])[0]
+                elif not lead:
+                    cache[w] = array("I", encode(w)).tobytes()
+
+    def _led_by_spaces(self, words: list[str]) -> list[bytes]:
+        """Ids of words with a space before each, encoded as one text: only a word's first token starts with a space."""
+        ids = self.words.encode_to_numpy(" " + " ".join(words), disallowed_special=()).astype("<u4")
+        cuts, raw = [*(4 * np.flatnonzero(self.led[ids])).tolist(), 4 * len(ids)], ids.tobytes()
+        return [raw[a:b] for a, b in pairwise(cuts)]
 
     def ids(self, texts: list[str]) -> list[bytes]:
         cut = [t.split(" ") for t in texts]
